@@ -138,3 +138,11 @@ def positional_schema(records: DataFrame) -> DataFrame:
         F.count(F.when(F.col("width") < full, True)).alias("n_short"),
         F.min_by("width", "line_no").cast("int").alias("first_width"),
     ).withColumn("ok", F.col("first_width") == full)
+
+
+def bad_key_records(records: DataFrame) -> DataFrame:
+    """Records whose station or day cannot be read, with the first such reason."""
+    reason = F.when(station_code("STN").isNull(), F.lit("bad_station")).when(
+        parse_day("Date").isNull(), F.lit("bad_date")
+    )
+    return records.select("file_id", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())

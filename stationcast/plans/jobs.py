@@ -399,3 +399,25 @@ def approx_rh_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_distinct_station_days(_records(spark, data_dir))
+
+
+# --- incremental maintenance -------------------------------------------------------------------
+
+def incremental_lagged_refresh(spark: SparkSession, data_dir: str, cutoff: str = AS_OF,
+                               buckets: int = 64) -> DataFrame:
+    """Build the bucketed station-day and supervised tables from the files issued up to `cutoff`
+    (unknown issue times count as earlier), then merge the files issued after it: only the
+    buckets of stations they touch are rewritten, and in those only the affected stations'
+    supervised rows are recomputed."""
+    from stationcast.streaming.station_store import StationDayStore
+
+    records = _records(spark, data_dir)
+    manifest = tables.deliveries(spark, data_dir)
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    late_files = manifest.where(F.col("issued") > cut).select("file_id")
+    early = records.join(late_files, "file_id", "left_anti")
+    late = records.join(late_files, "file_id", "left_semi")
+    store = StationDayStore(spark, ForecastJob(spark, data_dir).ws.path("incremental"), buckets)
+    store.merge(early, manifest, gen=0)
+    store.merge(late, manifest, gen=1)
+    return store.supervised()

@@ -1,0 +1,143 @@
+"""A station-day table that later deliveries merge into, bucket by bucket.
+
+Rows are spread over a fixed number of buckets by a hash of the station code. A merge writes the
+new contents of only the buckets it touches, as a new generation folder, and then records
+(bucket, generation) in a small manifest; readers take, per bucket, the latest generation.
+Generations are never rewritten by later merges, so readers never see a half-merged bucket, and
+re-running a merge under the same generation number overwrites exactly what that run wrote,
+which makes retries after a failure idempotent.
+
+Two tables live side by side: the current station-day panel (with each row's version fields, so
+later deliveries can be compared with it) and the supervised forecast table derived from it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from stationcast.operators.cleaning import daily_panel_records
+from stationcast.operators.panel import lagged_from_panel
+from stationcast.operators.versions import VERSION_ORDER, with_issue_time
+from stationcast.spec import DEFAULT_SPEC, PanelSpec
+
+DAYS = "days"
+SUPERVISED = "supervised"
+
+
+def bucket_of(entity: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(entity)), F.lit(buckets)).cast("int")
+
+
+class StationDayStore:
+    """Bucketed, generation-versioned station-day and supervised tables under `root`."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, spec: PanelSpec = DEFAULT_SPEC):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.spec = spec
+
+    # --- layout ------------------------------------------------------------------------------
+    def _data(self, table: str, gen: int) -> str:
+        return f"{self.root}/{table}/data/gen={gen}"
+
+    def _manifest(self, table: str) -> str:
+        return f"{self.root}/{table}/manifest"
+
+    def generations(self, table: str, before: int | None = None) -> dict[int, int | None]:
+        """Latest generation per bucket (only generations below `before`, when given); None when
+        that generation left the bucket empty."""
+        try:
+            m = self.spark.read.parquet(self._manifest(table))
+        except AnalysisException:
+            return {}
+        if before is not None:
+            m = m.where(F.col("gen") < before)
+        latest = m.groupBy("bucket").agg(F.max_by(F.struct("gen", "present"), "gen").alias("_l"))
+        return {r["bucket"]: (r["_l"]["gen"] if r["_l"]["present"] else None) for r in latest.collect()}
+
+    def read(self, table: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """Current rows of `table`, optionally limited to some buckets; None when empty."""
+        gens = self.generations(table, before)
+        if buckets is not None:
+            wanted = set(buckets)
+            gens = {b: g for b, g in gens.items() if b in wanted}
+        paths = [f"{self._data(table, g)}/bucket={b}" for b, g in sorted(gens.items()) if g is not None]
+        if not paths:
+            return None
+        df = self.spark.read.option("basePath", f"{self.root}/{table}/data").parquet(*paths)
+        return df.drop("gen")
+
+    def _publish(self, table: str, rows: DataFrame, gen: int, touched: list[int]) -> None:
+        """Write the new contents of the touched buckets, then record them in the manifest."""
+        target = self._data(table, gen)
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        try:
+            present = {r["bucket"] for r in self.spark.read.parquet(target).select("bucket").distinct().collect()}
+        except AnalysisException:
+            present = set()
+        manifest = self.spark.createDataFrame(
+            [(b, gen, b in present) for b in touched], "bucket int, gen long, present boolean"
+        )
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self._manifest(table)}/at={gen}")
+
+    # --- tables ------------------------------------------------------------------------------
+    def current_days(self) -> DataFrame | None:
+        df = self.read(DAYS)
+        if df is None:
+            return None
+        return df.select(self.spec.entity, self.spec.time, *self.spec.measures, "file_id", "line_no")
+
+    def supervised(self) -> DataFrame | None:
+        df = self.read(SUPERVISED)
+        return None if df is None else df.select(*self.spec.forecast_columns)
+
+    # --- merge -------------------------------------------------------------------------------
+    def merge(self, records: DataFrame, deliveries: DataFrame, gen: int, with_supervised: bool = True) -> None:
+        """Merge delivered records (raw text rows) into the tables as generation `gen`.
+
+        For every touched bucket the stored versions and the new ones compete per (station, day)
+        on the version order; then, if asked, the supervised rows of the stations that received
+        records are recomputed from their merged days, and other stations' rows are copied.
+        """
+        spec = self.spec
+        typed = with_issue_time(daily_panel_records(records), deliveries)
+        fresh = typed.select(
+            bucket_of(spec.entity, self.buckets).alias("bucket"), spec.entity, spec.time,
+            *VERSION_ORDER, *spec.measures,
+        )
+        fresh = fresh.persist()
+        try:
+            touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
+            if not touched:
+                return
+            old = self.read(DAYS, before=gen, buckets=touched)
+            cols = ["bucket", spec.entity, spec.time, *VERSION_ORDER, *spec.measures]
+            combined = fresh.select(*cols) if old is None else fresh.select(*cols).unionByName(old.select(*cols))
+            latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(m) for m in spec.measures]))
+            merged = combined.groupBy("bucket", spec.entity, spec.time).agg(latest.alias("_v")).select(
+                "bucket", spec.entity, spec.time,
+                *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER],
+                *[F.col(f"_v.{m}").alias(m) for m in spec.measures],
+            )
+            self._publish(DAYS, merged, gen, touched)
+            if with_supervised:
+                self._refresh_supervised(fresh, gen, touched)
+        finally:
+            fresh.unpersist()
+
+    def _refresh_supervised(self, fresh: DataFrame, gen: int, touched: list[int]) -> None:
+        spec = self.spec
+        affected = fresh.select(spec.entity).distinct()
+        days = self.read(DAYS, before=gen + 1, buckets=touched)
+        panel = days.join(affected, spec.entity, "left_semi").select(*spec.panel_columns)
+        recomputed = lagged_from_panel(panel, spec)
+        recomputed = recomputed.withColumn("bucket", bucket_of(spec.entity, self.buckets))
+        old = self.read(SUPERVISED, before=gen, buckets=touched)
+        if old is not None:
+            kept = old.join(affected, spec.entity, "left_anti").select(*recomputed.columns)
+            recomputed = recomputed.unionByName(kept)
+        self._publish(SUPERVISED, recomputed, gen, touched)
+
