@@ -180,7 +180,7 @@ def approx_rh_quantiles(current: DataFrame, target: str = "RH", accuracy: int =
     )
 
 
-def approx_distinct_station_days(records: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_station_days(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per year of observation: approximate distinct station-days and reporting stations
     (HyperLogLog++ sketches, merged across tasks)."""
     typed = lenient_cast(records).select("STN", "Date")

@@ -40,9 +40,14 @@ def issued_up_to(records_with_issue: DataFrame, as_of) -> DataFrame:
 
 
 def current_versions(typed_with_issue: DataFrame, measures=MEASURES) -> DataFrame:
-    """One row per (STN, Date): the values and lineage of the latest version, taken whole."""
-    latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(m) for m in measures]))
-    agg = typed_with_issue.groupBy("STN", "Date").agg(latest.alias("_v"))
+    """One row per (STN, Date): the values and lineage of the latest version, taken whole.
+
+    `max_by` keeps, per key, the payload of the row with the greatest version order; rows tied
+    on the whole order are copies of one line, so which of them wins does not matter.
+    """
+    payload = F.struct(*[F.col(m) for m in measures], F.col("file_id"), F.col("line_no"))
+    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    agg = typed_with_issue.groupBy("STN", "Date").agg(F.max_by(payload, order).alias("_v"))
     return agg.select(
         "STN",
         "Date",
@@ -64,12 +69,12 @@ def station_day_upsert(records: DataFrame, deliveries: DataFrame, as_of=None) ->
 
 
 def distinct_versions(records: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
-    """Well-keyed typed records with identical landed copies collapsed to one row each."""
-    typed = lenient_cast(records)
-    # Rows equal in (file_id, line_no) are copies of one line, so the lineage is the version id.
-    dedup = typed.groupBy("file_id", "line_no").agg(
-        *[F.first(c).alias(c) for c in ("STN", "Date", *MEASURES)]
-    )
+    """Well-keyed typed records with identical landed copies collapsed to one row each.
+
+    Rows equal in (file_id, line_no) are copies of one line, identical in every column, so a
+    hash `distinct` over the typed columns leaves one row per line.
+    """
+    dedup = lenient_cast(records).distinct()
     if deliveries is not None:
         dedup = with_issue_time(dedup, deliveries)
     return dedup

@@ -1,0 +1,44 @@
+"""The bucketed station-day table: merges in any grouping give the batch result, re-running a
+merge changes nothing, and stations without new records keep their rows."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from stationcast.plans import jobs
+from stationcast.sources import tables
+from stationcast.streaming.station_store import StationDayStore
+
+
+def _rows(df, cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_incremental_refresh_equals_full_build(spark, small_dir):
+    full = jobs._supervised(spark, small_dir)
+    refreshed = jobs.incremental_lagged_refresh(spark, small_dir, buckets=4)
+    assert _rows(refreshed, full.columns) == _rows(full, full.columns)
+
+
+def test_merges_are_idempotent_and_local(spark, small_dir):
+    records = tables.day_records(spark, small_dir)
+    manifest = tables.deliveries(spark, small_dir)
+    store = StationDayStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"), buckets=4)
+    first_station = records.select(F.trim("STN").alias("s")).where("s <> ''").orderBy("s").first().s
+    others = records.where(F.trim("STN") != first_station)
+    mine = records.where(F.trim("STN") == first_station)
+    store.merge(others, manifest, gen=0)
+    before = store.supervised()
+    before_rows = _rows(before.where(F.col("STN") != first_station), before.columns)
+    store.merge(mine, manifest, gen=1)
+    store.merge(mine, manifest, gen=1)  # a retried merge overwrites its own generation
+    store.merge(mine, manifest, gen=2)  # the same files again change nothing
+    after = store.supervised()
+    full = jobs._supervised(spark, small_dir)
+    assert _rows(after, full.columns) == _rows(full, full.columns)
+    assert _rows(after.where(F.col("STN") != first_station), after.columns) == before_rows
+    days = store.current_days()
+    current = jobs._current(spark, small_dir)
+    assert _rows(days, current.columns) == _rows(current, current.columns)
