@@ -15,7 +15,7 @@ every group (model and data set) comes out of that one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METRIC_COLUMNS = ("f1", "accuracy", "weighted_precision", "weighted_recall")
@@ -92,3 +92,13 @@ def accuracy_by(scored: DataFrame, keys: list[str], label: str = "WetDry", predi
         F.count(F.when(F.col(label) == 1.0, True)).alias("n_wet"),
         (F.sum(hit) / F.count(F.lit(1))).alias("accuracy"),
     )
+
+
+def transition_counts(scored: DataFrame, keys: list[str], previous: str, current: str, consecutive: Column) -> DataFrame:
+    """Per key: counts of (previous class, current class) pairs among consecutive rows, and each
+    pair's share of the rows leaving the same previous class (a first-order transition matrix)."""
+    pairs = scored.where(consecutive).groupBy(
+        *keys, F.col(previous).alias("from_class"), F.col(current).alias("to_class")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    leaving = Window.partitionBy(*keys, "from_class")
+    return pairs.withColumn("share", F.col("n") / F.sum("n").over(leaving))

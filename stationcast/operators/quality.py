@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from stationcast.functions.text import parse_day, station_code
 from stationcast.operators.cleaning import lenient_cast
-from stationcast.operators.versions import VERSION_ORDER, distinct_versions
+from stationcast.operators.versions import VERSION_ORDER, distinct_versions, issue_day
 from stationcast.spec import MEASURES
 
 
@@ -147,21 +147,20 @@ def unique_lines(records: DataFrame) -> DataFrame:
 def out_of_order_arrivals(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per station, records arriving after a later day of the same station had already arrived.
 
-    Arrival order is file by file (issue time, unknown first; then file id), line by line. The
-    running latest day is computed in two levels so a busy station is never one ordered scan:
-    the latest day of each earlier file comes from a window over one row per (station, file),
-    and the latest earlier day inside a file from a window over that file's lines.
+    Arrival order is file by file (issue time, unknown first; then file id), line by line. A
+    station's records are never scanned in one window: the running latest day is computed within
+    (station, issue day of the file), and the latest day of all earlier issue days comes from a
+    window over one row per (station, issue day), which the calendar bounds.
     """
-    v = distinct_versions(records, deliveries).select("STN", "Date", *VERSION_ORDER)
-    file_order = [F.col(c) for c in ("_has_issued", "issued", "file_id")]
-    per_file = v.groupBy("STN", "_has_issued", "issued", "file_id").agg(F.max("Date").alias("_fmax"))
-    before = Window.partitionBy("STN").orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)
-    prior_files = per_file.select("STN", "file_id", F.max("_fmax").over(before).alias("_prior_files"))
-    in_file = Window.partitionBy("STN", "file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    lines = v.select("STN", "file_id", "Date", F.max("Date").over(in_file).alias("_prior_lines"))
-    joined = lines.join(prior_files, ["STN", "file_id"])
-    latest_before = F.greatest(F.col("_prior_files"), F.col("_prior_lines"))
-    behind = F.datediff(latest_before, F.col("Date"))
+    v = distinct_versions(records, deliveries).select("STN", "Date", *VERSION_ORDER).withColumn("_sub", issue_day())
+    order = [F.col(c).asc() for c in VERSION_ORDER]
+    within = Window.partitionBy("STN", "_sub").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = v.select("STN", "_sub", "Date", F.max("Date").over(within).alias("_prior_in_sub"))
+    per_day = v.groupBy("STN", "_sub").agg(F.max("Date").alias("_m"))
+    earlier = Window.partitionBy("STN").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    prior_days = per_day.select("STN", "_sub", F.max("_m").over(earlier).alias("_prior_days"))
+    joined = local.join(prior_days, ["STN", "_sub"])
+    behind = F.datediff(F.greatest(F.col("_prior_days"), F.col("_prior_in_sub")), F.col("Date"))
     return joined.groupBy("STN").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(behind > 0, True)).alias("n_out_of_order"),

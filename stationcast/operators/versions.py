@@ -2,8 +2,8 @@
 
 Versions of one (station, day) are ordered by their file's issue time (unknown issue time first),
 then file id, then line number; the last one is current. The current version is found with a
-`max` over a struct whose leading fields are that order, which Spark aggregates partially on the
-map side: a station-day delivered millions of times reaches the shuffle as one row per task.
+`max_by` on that order, which Spark aggregates partially on the map side: a station-day
+delivered millions of times reaches the shuffle as one row per task.
 """
 
 from __future__ import annotations
@@ -80,24 +80,55 @@ def distinct_versions(records: DataFrame, deliveries: DataFrame | None = None) -
     return dedup
 
 
+# Issue day of a version, the order-preserving sub-key that splits a busy key's versions; files
+# without an issue time sort first, so they share the earliest possible day.
+UNKNOWN_ISSUE_DAY = "0001-01-01"
+
+
+def issue_day() -> F.Column:
+    return F.coalesce(F.to_date(F.col("issued")), F.lit(UNKNOWN_ISSUE_DAY).cast("date"))
+
+
 def station_day_versions(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Version history of each station-day: number, lineage, validity interval, current flag.
 
     A version becomes current at its file's issue time and stops being current when the next
-    version's file is issued. The window is keyed by (STN, Date) and ordered by the version order.
+    version's file is issued. A station-day re-delivered in every update file can have versions
+    without bound, so versions are not ordered in one window per station-day: they are numbered
+    within (station-day, issue day), and a second window over one row per issue day (which the
+    calendar bounds) supplies each slice's offset and the first issue time of the next slice.
     """
-    v = distinct_versions(records, deliveries).select("STN", "Date", *VERSION_ORDER)
+    v = distinct_versions(records, deliveries).select("STN", "Date", *VERSION_ORDER).withColumn("_sub", issue_day())
     order = [F.col(c).asc() for c in VERSION_ORDER]
-    w = Window.partitionBy("STN", "Date").orderBy(*order)
-    return v.select(
+    within = Window.partitionBy("STN", "Date", "_sub").orderBy(*order)
+    local = v.select(
+        "STN", "Date", "_sub", "file_id", "line_no", "issued",
+        F.row_number().over(within).alias("_pos"),
+        F.lead("issued", 1).over(within).alias("_next"),
+        F.lead(F.lit(1), 1).over(within).isNull().alias("_last_in_sub"),
+    )
+    slices = v.groupBy("STN", "Date", "_sub").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("issued").alias("_first")
+    )
+    across = Window.partitionBy("STN", "Date").orderBy("_sub")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        "STN", "Date", "_sub",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lead("_first", 1).over(across).alias("_next_first"),
+        F.lead(F.lit(1), 1).over(across).isNull().alias("_last_sub"),
+    )
+    joined = local.join(offsets, ["STN", "Date", "_sub"])
+    valid_to = F.when(F.col("_last_in_sub"), F.col("_next_first")).otherwise(F.col("_next"))
+    return joined.select(
         "STN",
         "Date",
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("_offset") + F.col("_pos")).cast("int").alias("version_no"),
         "file_id",
         "line_no",
         F.col("issued").cast("timestamp").alias("valid_from"),
-        F.lead(F.col("issued").cast("timestamp"), 1).over(w).alias("valid_to"),
-        F.lead(F.lit(1), 1).over(w).isNull().alias("is_current"),
+        valid_to.cast("timestamp").alias("valid_to"),
+        (F.col("_last_in_sub") & F.col("_last_sub")).alias("is_current"),
     )
 
 

@@ -193,6 +193,20 @@ def persistence_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy_by(_persistence(spark, data_dir), ["STN"])
 
 
+def monthly_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persistence skill by calendar month: rows, wet days and accuracy per month of the year."""
+    scored = _persistence(spark, data_dir).withColumn("month", F.month("Date"))
+    return metrics.accuracy_by(scored, ["month"])
+
+
+def wet_day_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how often a dry or wet day is followed by a dry or wet day, over consecutive
+    calendar days only (lags across gaps are left out)."""
+    scored = _persistence(spark, data_dir)
+    consecutive = F.datediff(F.col("Date"), F.col("LagDate")) == 1
+    return metrics.transition_counts(scored, ["STN"], "prediction", "WetDry", consecutive)
+
+
 # --- models ------------------------------------------------------------------------------------
 
 def _fit_nodes(spark, data_dir, kind: str) -> DataFrame:

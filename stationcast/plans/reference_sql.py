@@ -253,6 +253,22 @@ SELECT STN, count(*) AS n_rows, count(*) FILTER (WHERE l = 1.0) AS n_wet,
        avg(CASE WHEN l = p THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM scored GROUP BY STN"""
 
+MONTHLY_PERSISTENCE = f"""WITH {_LAGGED_CTE},
+m AS (SELECT month(Date) AS month, CASE WHEN RH < 0.1 THEN 0.0 ELSE 1.0 END AS l,
+             CASE WHEN LagRH < 0.1 THEN 0.0 ELSE 1.0 END AS p FROM supervised)
+SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE l = 1.0) AS n_wet,
+       avg(CASE WHEN l = p THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM m GROUP BY month"""
+
+DRY_WET_TRANSITIONS = f"""WITH {_LAGGED_CTE},
+t AS (SELECT STN, CASE WHEN LagRH < 0.1 THEN 0.0 ELSE 1.0 END AS from_class,
+             CASE WHEN RH < 0.1 THEN 0.0 ELSE 1.0 END AS to_class
+      FROM supervised WHERE Date - LagDate = 1),
+c AS (SELECT STN, from_class, to_class, count(*) AS n FROM t GROUP BY ALL)
+SELECT STN, from_class, to_class, n,
+       n / (SELECT SUM(n) FROM c c2 WHERE c2.STN = c.STN AND c2.from_class = c.from_class) AS share
+FROM c"""
+
 # --- data quality ------------------------------------------------------------------------------
 
 DELIVERY_DELAYS = f"""

@@ -37,6 +37,8 @@ CASES = [
     (jobs.weighted_f1, R.PERSISTENCE_WEIGHTED_F1),
     (jobs.metrics_report, R.PERSISTENCE_METRICS),
     (jobs.persistence_by_station, R.PERSISTENCE_BY_STATION),
+    (jobs.monthly_persistence, R.MONTHLY_PERSISTENCE),
+    (jobs.wet_day_transitions, R.DRY_WET_TRANSITIONS),
     (jobs.late_arrivals, R.DELIVERY_DELAYS),
     (jobs.station_coverage, R.STATION_DAY_COVERAGE),
     (jobs.measure_completeness, R.MEASURE_PRESENCE),
