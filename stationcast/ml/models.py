@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -136,17 +137,20 @@ def fit_forecaster(train_rows: DataFrame, s: ModelSettings, spec: PanelSpec = DE
                    partitions: int | None = None) -> PipelineModel:
     """Fit labeller, packer and classifier on training rows; refuse a single-class target."""
     check_settings(s)
-    rows = stable_layout(train_rows, partitions, spec)
-    prep = label_feature_pipeline(s, spec).fit(rows)
-    labelled = prep.transform(rows)
-    counts = class_counts_of(labelled, spec)
-    if len(counts) < 2:
-        raise SingleClassError(
-            f"training labels hold {len(counts)} class(es) {sorted(counts)}; at least two are needed"
-        )
-    if s.kind == "boosted_trees" and sorted(counts) != [0.0, 1.0]:
-        raise SingleClassError(f"boosted trees need classes 0 and 1, got {sorted(counts)}")
-    model = classifier(s, spec).fit(labelled)
+    rows = stable_layout(train_rows, partitions, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prep = label_feature_pipeline(s, spec).fit(rows)
+        labelled = prep.transform(rows)
+        counts = class_counts_of(labelled, spec)
+        if len(counts) < 2:
+            raise SingleClassError(
+                f"training labels hold {len(counts)} class(es) {sorted(counts)}; at least two are needed"
+            )
+        if s.kind == "boosted_trees" and sorted(counts) != [0.0, 1.0]:
+            raise SingleClassError(f"boosted trees need classes 0 and 1, got {sorted(counts)}")
+        model = classifier(s, spec).fit(labelled)
+    finally:
+        rows.unpersist()
     return PipelineModel(stages=[*prep.stages, model])
 
 
