@@ -144,7 +144,7 @@ def comparison_report(job: ForecastJob) -> DataFrame:
     return job.ws.write(m.select("model", "split", *metrics.METRIC_COLUMNS), "comparison_metrics")
 
 
-def tuning_report(job: ForecastJob, kind: str, parallelism: int = 4) -> DataFrame:
+def tuning_report(job: ForecastJob, kind: str, parallelism: int = 8) -> DataFrame:
     """Grid search on training rows only; write the leaderboard, the winner's importances,
     parameters and node table; save the winner; return its train and test metrics."""
     if kind == "decision_tree":
@@ -152,7 +152,8 @@ def tuning_report(job: ForecastJob, kind: str, parallelism: int = 4) -> DataFram
     else:
         axes, ratio = tuning.FOREST_GRID, 0.85
     name = f"{kind}_tuned"
-    result = tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed, parallelism, job.spec)
+    result = tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed, parallelism,
+                                job.spec, workdir=job.ws.path("search", name))
     path = models.save(result.model, job.ws.path("models", name))
     job.ws.write(result.candidates, f"{name}_candidates")
     job.ws.write(tuning.leaderboard(result.candidates), f"{name}_leaderboard")

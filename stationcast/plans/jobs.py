@@ -301,7 +301,8 @@ def _search(job: ForecastJob, kind: str):
     from stationcast.ml import tuning
 
     axes, ratio = (tuning.TREE_GRID, 0.9) if kind == "decision_tree" else (tuning.FOREST_GRID, 0.85)
-    return tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed)
+    return tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed,
+                              workdir=job.ws.path("search", kind))
 
 
 def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
