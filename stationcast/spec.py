@@ -7,7 +7,7 @@ raw record table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The 41 positional field codes of a daily observation line, in order (position 1 .. 41).
 FIELD_CODES: tuple[str, ...] = (
@@ -80,15 +80,3 @@ class PanelSpec:
 
 DEFAULT_SPEC = PanelSpec()
 
-
-@dataclass(frozen=True)
-class TreeParams:
-    """Settings of one tree learner; the defaults are the single decision tree's."""
-
-    max_depth: int = 5
-    max_bins: int = 32
-    min_instances_per_node: int = 50
-    min_info_gain: float = 0.0
-    impurity: str = "gini"
-    seed: int = 42
-    extra: dict = field(default_factory=dict)

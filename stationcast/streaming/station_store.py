@@ -122,7 +122,9 @@ class StationDayStore:
                 *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER],
                 *[F.col(f"_v.{m}").alias(m) for m in spec.measures],
             )
-            self._publish(DAYS, merged, gen, touched)
+            # The aggregation above reduces repeated versions on the map side; only its output
+            # is then gathered by bucket, so that each bucket is written as one file.
+            self._publish(DAYS, merged.repartition(len(touched), "bucket"), gen, touched)
             if with_supervised:
                 self._refresh_supervised(fresh, gen, touched)
         finally:
@@ -132,12 +134,12 @@ class StationDayStore:
         spec = self.spec
         affected = fresh.select(spec.entity).distinct()
         days = self.read(DAYS, before=gen + 1, buckets=touched)
-        panel = days.join(affected, spec.entity, "left_semi").select(*spec.panel_columns)
-        recomputed = lagged_from_panel(panel, spec)
-        recomputed = recomputed.withColumn("bucket", bucket_of(spec.entity, self.buckets))
+        panel = days.join(affected, spec.entity, "left_semi").select("bucket", *spec.panel_columns)
+        panel = panel.repartition(len(touched), "bucket")
+        recomputed = lagged_from_panel(panel, spec, coarser=("bucket",))
         old = self.read(SUPERVISED, before=gen, buckets=touched)
         if old is not None:
             kept = old.join(affected, spec.entity, "left_anti").select(*recomputed.columns)
-            recomputed = recomputed.unionByName(kept)
+            recomputed = recomputed.unionByName(kept).repartition(len(touched), "bucket")
         self._publish(SUPERVISED, recomputed, gen, touched)
 
