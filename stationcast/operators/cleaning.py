@@ -108,18 +108,6 @@ def record_quarantine(records: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def split_accepted(records: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate records once: (accepted records as text, rejected (file_id, line_no, reason))."""
-    checked = with_station_check(records, stations).withColumn(
-        "_reason", rejection_reason(F.col("_known"))
-    )
-    accepted = checked.where(F.col("_reason").isNull()).drop("_known", "_reason")
-    rejected = checked.where(F.col("_reason").isNotNull()).select(
-        "file_id", "line_no", F.col("_reason").alias("reason")
-    )
-    return accepted, rejected
-
-
 def record_width() -> F.Column:
     """Position (1 .. 41) of a record's last non-NULL field; 0 when every field is NULL."""
     width = F.lit(0)
