@@ -156,7 +156,8 @@ def out_of_order_arrivals(records: DataFrame, deliveries: DataFrame) -> DataFram
     order = [F.col(c).asc() for c in VERSION_ORDER]
     within = Window.partitionBy("STN", "_sub").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = v.select("STN", "_sub", "Date", F.max("Date").over(within).alias("_prior_in_sub"))
-    per_day = v.groupBy("STN", "_sub").agg(F.max("Date").alias("_m"))
+    # Grouped by the window's own key, so the shuffle is the window's, reused at run time.
+    per_day = local.groupBy("STN", "_sub").agg(F.max("Date").alias("_m"))
     earlier = Window.partitionBy("STN").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
     prior_days = per_day.select("STN", "_sub", F.max("_m").over(earlier).alias("_prior_days"))
     joined = local.join(prior_days, ["STN", "_sub"])

@@ -107,7 +107,8 @@ def station_day_versions(records: DataFrame, deliveries: DataFrame) -> DataFrame
         F.lead("issued", 1).over(within).alias("_next"),
         F.lead(F.lit(1), 1).over(within).isNull().alias("_last_in_sub"),
     )
-    slices = v.groupBy("STN", "Date", "_sub").agg(
+    # Grouped by the window's own key, so the shuffle is the window's, reused at run time.
+    slices = local.groupBy("STN", "Date", "_sub").agg(
         F.count(F.lit(1)).alias("_n"), F.min("issued").alias("_first")
     )
     across = Window.partitionBy("STN", "Date").orderBy("_sub")
