@@ -116,3 +116,27 @@ def read_station_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
 
 def record_columns() -> list[str]:
     return list(LINEAGE) + list(FIELD_CODES)
+
+
+def text_file_layout(spark: SparkSession, paths: str | list[str], width: int = len(FIELD_CODES)) -> DataFrame:
+    """Per raw text file: data lines, lines with fewer than `width` fields, the field count of its
+    first data line, and whether that first line has the full layout (it fixes the file's layout).
+
+    Lines are counted, not parsed: a line's width is its number of commas plus one. Comment lines
+    ('#') and empty lines are skipped. The first line is the one at the lowest byte offset of the
+    file, found from each split's start and the line's position in the split.
+    """
+    lines = spark.read.text(paths).select(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    data = lines.where((F.length("value") > 0) & ~F.col("value").startswith("#"))
+    n_fields = (F.length("value") - F.length(F.regexp_replace("value", ",", "")) + 1).cast("int")
+    per_file = data.select("file", "_block", "_pos", n_fields.alias("width")).groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(F.col("width") < width, True)).alias("n_short"),
+        F.min_by("width", F.struct("_block", "_pos")).alias("first_width"),
+    )
+    return per_file.withColumn("ok", F.col("first_width") == width)

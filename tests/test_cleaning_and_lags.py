@@ -130,3 +130,15 @@ def test_latest_issued_version_wins_and_nulls_count_earliest(spark):
     )
     cur = versions.station_day_upsert(records, deliveries).collect()
     assert len(cur) == 1 and cur[0].file_id == 10 and cur[0].TG == 10.0
+
+
+def test_text_file_layout_flags_a_short_first_line(spark):
+    folder = tempfile.mkdtemp(prefix="layout-", dir="/tmp")
+    good = [",".join(v if v is not None else "" for v in _record(*r)[2:]) for r in EDGE_ROWS[:3]]
+    with open(os.path.join(folder, "full.txt"), "w") as fh:
+        fh.write("# made-up station file for the test\n" + "\n".join(good) + "\n")
+    with open(os.path.join(folder, "short.txt"), "w") as fh:
+        fh.write("# made-up, first data line cut short\n260,20180101,1\n" + "\n".join(good) + "\n")
+    rows = {os.path.basename(r.file): r for r in tables.text_file_layout(spark, folder).collect()}
+    assert rows["full.txt"].ok and rows["full.txt"].n_records == 3 and rows["full.txt"].n_short == 0
+    assert not rows["short.txt"].ok and rows["short.txt"].first_width == 3 and rows["short.txt"].n_short == 1
