@@ -13,7 +13,7 @@ later deliveries can be compared with it) and the supervised forecast table deri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,6 +24,8 @@ from stationcast.spec import DEFAULT_SPEC, PanelSpec
 
 DAYS = "days"
 SUPERVISED = "supervised"
+VERSIONS = "versions"
+CLOSURES = "closures"
 
 
 def bucket_of(entity: str, buckets: int) -> F.Column:
@@ -95,12 +97,14 @@ class StationDayStore:
         return None if df is None else df.select(*self.spec.forecast_columns)
 
     # --- merge -------------------------------------------------------------------------------
-    def merge(self, records: DataFrame, deliveries: DataFrame, gen: int, with_supervised: bool = True) -> None:
+    def merge(self, records: DataFrame, deliveries: DataFrame, gen: int, with_supervised: bool = True,
+              with_history: bool = False) -> None:
         """Merge delivered records (raw text rows) into the tables as generation `gen`.
 
         For every touched bucket the stored versions and the new ones compete per (station, day)
         on the version order; then, if asked, the supervised rows of the stations that received
-        records are recomputed from their merged days, and other stations' rows are copied.
+        records are recomputed from their merged days, and other stations' rows are copied, and
+        the version history is extended (`_append_history`).
         """
         spec = self.spec
         typed = with_issue_time(daily_panel_records(records), deliveries)
@@ -122,14 +126,106 @@ class StationDayStore:
                 *[F.col(f"_v.{c}").alias(c) for c in VERSION_ORDER],
                 *[F.col(f"_v.{m}").alias(m) for m in spec.measures],
             )
-            # The aggregation above reduces repeated versions on the map side; only its output
-            # is then gathered by bucket, so that each bucket is written as one file.
-            self._publish(DAYS, merged.repartition(len(touched), "bucket"), gen, touched)
+            new_versions = None
+            if with_history:
+                new_versions = self._new_versions(fresh, gen, touched).persist()
+                merged = self._with_version_counts(merged, old, new_versions)
+            try:
+                # The aggregation above reduces repeated versions on the map side; only its output
+                # is then gathered by bucket, so that each bucket is written as one file.
+                self._publish(DAYS, merged.repartition(len(touched), "bucket"), gen, touched)
+                if with_history:
+                    self._append_history(new_versions, old, gen)
+            finally:
+                if new_versions is not None:
+                    new_versions.unpersist()
             if with_supervised:
                 self._refresh_supervised(fresh, gen, touched)
         finally:
             fresh.unpersist()
 
+    # --- version history ---------------------------------------------------------------------
+    def _log(self, name: str, before: int, buckets: list[int]) -> DataFrame | None:
+        """Rows an append-only log gained in generations below `before`, for some buckets."""
+        try:
+            df = self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
+        return df.where((F.col("gen") < before) & F.col("bucket").isin(buckets))
+
+    def _new_versions(self, fresh: DataFrame, gen: int, touched: list[int]) -> DataFrame:
+        """Distinct versions of this merge not already in the history (a re-landed line counts once)."""
+        spec = self.spec
+        cand = fresh.select("bucket", spec.entity, spec.time, *VERSION_ORDER).distinct()
+        known = self._log(VERSIONS, gen, touched)
+        if known is not None:
+            cand = cand.join(known.select(spec.entity, spec.time, "file_id", "line_no"),
+                             [spec.entity, spec.time, "file_id", "line_no"], "left_anti")
+        return cand
+
+    def _with_version_counts(self, merged: DataFrame, old: DataFrame | None, new_versions: DataFrame) -> DataFrame:
+        spec = self.spec
+        keys = ["bucket", spec.entity, spec.time]
+        added = new_versions.groupBy(*keys).agg(F.count(F.lit(1)).alias("_added"))
+        out = merged.join(added, keys, "left")
+        if old is not None:
+            out = out.join(old.select(*keys, "_n_versions").withColumnRenamed("_n_versions", "_before"), keys, "left")
+        else:
+            out = out.withColumn("_before", F.lit(None).cast("long"))
+        total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))
+        return out.withColumn("_n_versions", total.cast("long")).drop("_added", "_before")
+
+    def _append_history(self, new_versions: DataFrame, old: DataFrame | None, gen: int) -> None:
+        """Append this merge's versions, numbered after the key's stored versions, and close the
+        version that was current: its validity ends at the first new version's issue time.
+
+        Deliveries arrive in version order (issue time, then file, then line), so new versions
+        follow all stored ones; closed versions are never rewritten.
+        """
+        spec = self.spec
+        keys = ["bucket", spec.entity, spec.time]
+        order = [F.col(c).asc() for c in VERSION_ORDER]
+        within = Window.partitionBy(*keys).orderBy(*order)
+        before = (old.select(*keys, F.col("_n_versions").alias("_before")) if old is not None
+                  else None)
+        rows = new_versions if before is None else new_versions.join(before, keys, "left")
+        if before is None:
+            rows = rows.withColumn("_before", F.lit(None).cast("long"))
+        base = F.coalesce(F.col("_before"), F.lit(0))
+        history = rows.select(
+            *keys,
+            (base + F.row_number().over(within)).cast("int").alias("version_no"),
+            "file_id", "line_no",
+            F.col("issued").cast("timestamp").alias("valid_from"),
+            F.lead(F.col("issued").cast("timestamp"), 1).over(within).alias("valid_to"),
+        )
+        history.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{VERSIONS}/gen={gen}")
+        closures = rows.groupBy(*keys, "_before").agg(
+            F.min_by(F.col("issued").cast("timestamp"), F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("valid_to")
+        ).where(F.col("_before").isNotNull()).select(*keys, F.col("_before").cast("int").alias("version_no"), "valid_to")
+        closures.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{CLOSURES}/gen={gen}")
+
+    def version_history(self) -> DataFrame | None:
+        """Every version of every station-day with its validity interval and current flag."""
+        spec = self.spec
+        try:
+            versions = self.spark.read.parquet(f"{self.root}/{VERSIONS}").drop("gen")
+        except AnalysisException:
+            return None
+        keys = [spec.entity, spec.time, "version_no"]
+        try:
+            closed = self.spark.read.parquet(f"{self.root}/{CLOSURES}").drop("gen", "bucket")
+            versions = versions.join(closed.withColumnRenamed("valid_to", "_closed"), keys, "left")
+        except AnalysisException:
+            versions = versions.withColumn("_closed", F.lit(None).cast("timestamp"))
+        counts = self.read(DAYS).select(spec.entity, spec.time, "_n_versions")
+        out = versions.join(counts, [spec.entity, spec.time])
+        return out.select(
+            spec.entity, spec.time, "version_no", "file_id", "line_no", "valid_from",
+            F.coalesce(F.col("valid_to"), F.col("_closed")).alias("valid_to"),
+            (F.col("version_no") == F.col("_n_versions")).alias("is_current"),
+        )
+
     def _refresh_supervised(self, fresh: DataFrame, gen: int, touched: list[int]) -> None:
         spec = self.spec
         affected = fresh.select(spec.entity).distinct()
