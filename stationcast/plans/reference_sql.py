@@ -114,11 +114,12 @@ per_class AS (
   FROM (SELECT DISTINCT l AS c FROM scored) k
 ),
 total AS (SELECT count(*) AS n FROM scored),
+-- sum over label classes c of (n_c / N) * R_c, with R_c = tp_c / n_c, is sum tp_c / N exactly.
 persistence AS (
   SELECT SUM(2.0 * tp_c / (n_c + p_c) * n_c) / ANY_VALUE(n) AS f1,
          SUM(tp_c) / ANY_VALUE(n) AS accuracy,
          SUM(n_c * CASE WHEN p_c = 0 THEN 0.0 ELSE tp_c / p_c END) / ANY_VALUE(n) AS weighted_precision,
-         SUM(n_c * (tp_c / n_c)) / ANY_VALUE(n) AS weighted_recall
+         SUM(tp_c) / ANY_VALUE(n) AS weighted_recall
   FROM per_class, total
 )"""
 
