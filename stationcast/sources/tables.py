@@ -65,19 +65,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def with_min_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+def with_min_parallelism(df: DataFrame, minimum: int | None = None, by: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
     """Spread a scan that yields fewer input splits than the cluster has cores.
 
     Parsing delivered text is the costly step after the scan. A large table arrives in many
     splits and is left as it is; a table stored as one unsplittable block would be parsed by a
-    single task, so it is dealt round-robin over `minimum` partitions (default: the cluster's
-    default parallelism). Column pruning and filters still reach the scan below the exchange.
+    single task, so it is hash-partitioned on the line key over `minimum` partitions (default:
+    the cluster's default parallelism). Hashing needs no sort to be repeatable on a retry, unlike
+    round-robin. Column pruning and filters still reach the scan below the exchange.
     """
     spark = df.sparkSession
     minimum = minimum or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= minimum:
         return df
-    return df.repartition(minimum)
+    return df.repartition(minimum, *by)
 
 
 def day_records(spark: SparkSession, data_dir: str) -> DataFrame:
