@@ -188,3 +188,30 @@ def approx_distinct_station_days(records: DataFrame, rsd: float = 0.01) -> DataF
         F.approx_count_distinct(F.struct("STN", "Date"), rsd).alias("station_days"),
         F.approx_count_distinct("STN", rsd).alias("stations"),
     ).select(F.col("year").cast("int"), F.col("station_days").cast("long"), F.col("stations").cast("long"))
+
+
+def station_drift(current: DataFrame, measures=MEASURES, threshold: float = 3.0, min_years: int = 5) -> DataFrame:
+    """Per station, measure and year: the year's mean and how far it lies from the station's other
+    years, in standard deviations of the station's yearly means. A year is flagged as drift when
+    that distance exceeds `threshold` and the station has at least `min_years` years with values:
+    the signature of a sensor change, relocation or unit error rather than weather.
+
+    One aggregation per (station, measure, year), then a window over one row per year of a
+    station and measure (bounded by the calendar).
+    """
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    long = current.select("STN", F.year("Date").alias("year"), F.explode(cells).alias("_c")).select(
+        "STN", "year", "_c.measure", "_c.value"
+    ).where(F.col("value").isNotNull())
+    yearly = long.groupBy("STN", "measure", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean")
+    )
+    station = Window.partitionBy("STN", "measure")
+    spread = F.stddev_samp("mean").over(station)
+    z = F.when(spread > 0, (F.col("mean") - F.avg("mean").over(station)) / spread)
+    out = yearly.select(
+        "STN", "measure", F.col("year").cast("int").alias("year"), "n", "mean",
+        z.alias("z"), F.count(F.lit(1)).over(station).alias("_years"),
+    )
+    drift = F.coalesce((F.abs(F.col("z")) > threshold) & (F.col("_years") >= min_years), F.lit(False))
+    return out.withColumn("drift", drift).drop("_years")

@@ -388,6 +388,11 @@ def measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure_completeness(_current(spark, data_dir))
 
 
+def station_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means of every measure per station, flagging years far from the station's others."""
+    return quality.station_drift(_current(spark, data_dir))
+
+
 def unknown_station_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_station_records(_records(spark, data_dir), tables.stations(spark, data_dir))
 

@@ -270,6 +270,24 @@ SELECT STN, from_class, to_class, n,
        n / (SELECT SUM(n) FROM c c2 WHERE c2.STN = c.STN AND c2.from_class = c.from_class) AS share
 FROM c"""
 
+YEARLY_MEASURE_DRIFT = f"""WITH {_current_cte()},
+long AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT STN, year(Date) AS year, '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM cur WHERE {m} IS NOT NULL"
+    for m in MEASURES
+) + """
+),
+yearly AS (SELECT STN, measure, year, count(*) AS n, avg(value) AS mean FROM long GROUP BY ALL),
+scored AS (
+  SELECT *, CASE WHEN stddev_samp(mean) OVER s > 0
+                 THEN (mean - avg(mean) OVER s) / stddev_samp(mean) OVER s END AS z,
+         count(*) OVER s AS years
+  FROM yearly WINDOW s AS (PARTITION BY STN, measure)
+)
+SELECT STN, measure, CAST(year AS INTEGER) AS year, n, mean, z,
+       coalesce(abs(z) > 3 AND years >= 5, false) AS drift
+FROM scored"""
+
 # --- data quality ------------------------------------------------------------------------------
 
 DELIVERY_DELAYS = f"""

@@ -39,6 +39,7 @@ CASES = [
     (jobs.persistence_by_station, R.PERSISTENCE_BY_STATION),
     (jobs.monthly_persistence, R.MONTHLY_PERSISTENCE),
     (jobs.wet_day_transitions, R.DRY_WET_TRANSITIONS),
+    (jobs.station_drift_report, R.YEARLY_MEASURE_DRIFT),
     (jobs.late_arrivals, R.DELIVERY_DELAYS),
     (jobs.station_coverage, R.STATION_DAY_COVERAGE),
     (jobs.measure_completeness, R.MEASURE_PRESENCE),
