@@ -102,3 +102,19 @@ def transition_counts(scored: DataFrame, keys: list[str], previous: str, current
     ).agg(F.count(F.lit(1)).alias("n"))
     leaving = Window.partitionBy(*keys, "from_class")
     return pairs.withColumn("share", F.col("n") / F.sum("n").over(leaving))
+
+
+def reliability(scored: DataFrame, probability: str = "p_predicted", label: str = "WetDry",
+                prediction: str = "prediction", bins: int = 10) -> DataFrame:
+    """Calibration of a classifier: per predicted class and equal-width bin of the predicted
+    class's probability, the rows, their mean probability and the share predicted right. A
+    calibrated model has observed shares close to mean probabilities."""
+    p = F.col(probability)
+    binned = scored.where(F.col(label).isNotNull()).withColumn(
+        "bin", F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    )
+    return binned.groupBy(F.col(prediction).alias("prediction"), "bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(p).alias("mean_probability"),
+        F.avg(F.when(F.col(label) == F.col(prediction), 1.0).otherwise(0.0)).alias("observed_share"),
+    )

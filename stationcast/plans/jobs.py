@@ -253,6 +253,18 @@ def station_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return job.ws.write(per, "station_accuracy")
 
 
+def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the three-class tree on test rows, by predicted class and probability bin."""
+    from pyspark.ml.functions import vector_to_array
+
+    with ForecastJob(spark, data_dir) as job:
+        model, _ = job.fit(default_settings("decision_tree"), "decision_tree")
+        test = model.transform(job.split.where(F.col("split") == "test"))
+        p_predicted = F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1)
+        scored = test.select("WetDry", "prediction", p_predicted.alias("p_predicted"))
+        return job.ws.write(metrics.reliability(scored), "forecast_reliability")
+
+
 # --- reports -----------------------------------------------------------------------------------
 
 def _report(spark, data_dir, kind: str) -> DataFrame:

@@ -108,3 +108,26 @@ def test_small_grid_search_picks_lowest_best_candidate(spark, job):
     assert result.best.max_depth == best.max_depth
     board = tuning.leaderboard(result.candidates, 3).collect()
     assert [r["rank"] for r in board] == [1, 2, 3] and board[0].candidate == best.candidate
+
+
+def test_reliability_matches_a_direct_count(spark, job, tree):
+    from pyspark.ml.functions import vector_to_array
+
+    from stationcast.operators import metrics
+
+    model, _ = tree
+    test = model.transform(job.split.where(F.col("split") == "test"))
+    rows = test.select("WetDry", "prediction", vector_to_array("probability").alias("p")).collect()
+    expected: dict[tuple, list] = {}
+    for r in rows:
+        prob = r.p[int(r.prediction)]
+        key = (r.prediction, min(int(prob * 10), 9))
+        expected.setdefault(key, []).append((prob, r.WetDry == r.prediction))
+    scored = test.select("WetDry", "prediction",
+                         F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1).alias("p_predicted"))
+    got = {(r.prediction, r.bin): r for r in metrics.reliability(scored).collect()}
+    assert set(got) == set(expected)
+    for key, items in expected.items():
+        assert got[key].n == len(items)
+        assert got[key].mean_probability == pytest.approx(sum(p for p, _ in items) / len(items))
+        assert got[key].observed_share == pytest.approx(sum(1 for _, ok in items if ok) / len(items))
