@@ -89,27 +89,32 @@ def issue_day() -> F.Column:
     return F.coalesce(F.to_date(F.col("issued")), F.lit(UNKNOWN_ISSUE_DAY).cast("date"))
 
 
-def station_day_versions(records: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Version history of each station-day: number, lineage, validity interval, current flag.
-
-    A version becomes current at its file's issue time and stops being current when the next
-    version's file is issued. A station-day re-delivered in every update file can have versions
-    without bound, so versions are not ordered in one window per station-day: they are numbered
-    within (station-day, issue day), and a second window over one row per issue day (which the
-    calendar bounds) supplies each slice's offset and the first issue time of the next slice.
+def ordered_versions(versions: DataFrame) -> DataFrame:
+    """Each distinct version with its place in its station-day's version order: `version_no`,
+    the lineage of the previous version (`prev_file_id`, `prev_line_no`), the next version's
+    issue time (`next_issued`) and whether it is the last one (`is_last`).
+
+    A station-day re-delivered in every update file can have versions without bound, so they are
+    not ordered in one window per station-day: they are ordered within (station-day, issue day),
+    and a second window over one row per issue day (which the calendar bounds) supplies each
+    slice's offset, the previous slice's last version and the next slice's first issue time.
     """
-    v = distinct_versions(records, deliveries).select("STN", "Date", *VERSION_ORDER).withColumn("_sub", issue_day())
+    v = versions.select("STN", "Date", *VERSION_ORDER).withColumn("_sub", issue_day())
     order = [F.col(c).asc() for c in VERSION_ORDER]
     within = Window.partitionBy("STN", "Date", "_sub").orderBy(*order)
     local = v.select(
-        "STN", "Date", "_sub", "file_id", "line_no", "issued",
+        "STN", "Date", "_sub", *VERSION_ORDER,
         F.row_number().over(within).alias("_pos"),
+        F.lag("file_id", 1).over(within).alias("_prev_file"),
+        F.lag("line_no", 1).over(within).alias("_prev_line"),
         F.lead("issued", 1).over(within).alias("_next"),
         F.lead(F.lit(1), 1).over(within).isNull().alias("_last_in_sub"),
     )
     # Grouped by the window's own key, so the shuffle is the window's, reused at run time.
     slices = local.groupBy("STN", "Date", "_sub").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("issued").alias("_first")
+        F.count(F.lit(1)).alias("_n"),
+        F.min("issued").alias("_first"),
+        F.max_by(F.struct("file_id", "line_no"), F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("_last"),
     )
     across = Window.partitionBy("STN", "Date").orderBy("_sub")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -117,19 +122,69 @@ def station_day_versions(records: DataFrame, deliveries: DataFrame) -> DataFrame
         "STN", "Date", "_sub",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.lead("_first", 1).over(across).alias("_next_first"),
+        F.lag("_last", 1).over(across).alias("_prev_last"),
         F.lead(F.lit(1), 1).over(across).isNull().alias("_last_sub"),
     )
     joined = local.join(offsets, ["STN", "Date", "_sub"])
-    valid_to = F.when(F.col("_last_in_sub"), F.col("_next_first")).otherwise(F.col("_next"))
+    first_in_sub = F.col("_pos") == 1
     return joined.select(
+        "STN", "Date", "file_id", "line_no", "issued",
+        (F.col("_offset") + F.col("_pos")).cast("int").alias("version_no"),
+        F.when(first_in_sub, F.col("_prev_last.file_id")).otherwise(F.col("_prev_file")).alias("prev_file_id"),
+        F.when(first_in_sub, F.col("_prev_last.line_no")).otherwise(F.col("_prev_line")).alias("prev_line_no"),
+        F.when(F.col("_last_in_sub"), F.col("_next_first")).otherwise(F.col("_next")).alias("next_issued"),
+        (F.col("_last_in_sub") & F.col("_last_sub")).alias("is_last"),
+    )
+
+
+def station_day_versions(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Version history of each station-day: number, lineage, validity interval, current flag.
+
+    A version becomes current at its file's issue time and stops being current when the next
+    version's file is issued.
+    """
+    o = ordered_versions(distinct_versions(records, deliveries))
+    return o.select(
         "STN",
         "Date",
-        (F.col("_offset") + F.col("_pos")).cast("int").alias("version_no"),
+        "version_no",
         "file_id",
         "line_no",
         F.col("issued").cast("timestamp").alias("valid_from"),
-        valid_to.cast("timestamp").alias("valid_to"),
-        (F.col("_last_in_sub") & F.col("_last_sub")).alias("is_current"),
+        F.col("next_issued").cast("timestamp").alias("valid_to"),
+        F.col("is_last").alias("is_current"),
+    )
+
+
+def correction_impact(records: DataFrame, deliveries: DataFrame, kind: str = "correction") -> DataFrame:
+    """Per delivered file of the given kind: the station-days it delivered, how many were new
+    (no earlier version), how many changed at least one typed measure against the version that
+    was current just before, and how many measure values changed in all. Values compare as typed
+    numbers, NULL equal to NULL.
+
+    Only the file's own versions look up their predecessors, by lineage (a unique key), so the
+    lookup join has no hot key.
+    """
+    v = distinct_versions(records, deliveries)
+    o = ordered_versions(v)
+    files = deliveries.where(F.col("kind") == kind).select("file_id")
+    mine = o.join(files, "file_id", "left_semi").select("STN", "Date", "file_id", "line_no", "prev_file_id", "prev_line_no")
+    values = v.select("file_id", "line_no", *MEASURES)
+    prev_values = values.select(
+        F.col("file_id").alias("prev_file_id"), F.col("line_no").alias("prev_line_no"),
+        *[F.col(m).alias(f"_prev_{m}") for m in MEASURES],
+    )
+    both = mine.join(values, ["file_id", "line_no"]).join(prev_values, ["prev_file_id", "prev_line_no"], "left")
+    changed = sum(
+        F.when(~F.col(m).eqNullSafe(F.col(f"_prev_{m}")), 1).otherwise(0) for m in MEASURES
+    )
+    is_new = F.col("prev_file_id").isNull()
+    per_version = both.select("file_id", is_new.alias("_new"), F.when(is_new, 0).otherwise(changed).alias("_changed"))
+    return per_version.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_station_days"),
+        F.count(F.when(F.col("_new"), True)).alias("n_new"),
+        F.count(F.when(F.col("_changed") > 0, True)).alias("n_changed"),
+        F.sum("_changed").cast("long").alias("n_values_changed"),
     )
 
 

@@ -72,6 +72,11 @@ def duplicate_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.duplicate_station_days(_records(spark, data_dir))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per correction file: station-days delivered, new ones, changed ones and changed values."""
+    return versions.correction_impact(_records(spark, data_dir), tables.deliveries(spark, data_dir))
+
+
 # --- supervised table --------------------------------------------------------------------------
 
 def _current(spark, data_dir) -> DataFrame:

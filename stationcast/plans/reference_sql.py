@@ -204,6 +204,28 @@ SELECT STN, Date, count(*) AS n_versions, count(DISTINCT file_id) AS n_files, ({
 FROM versions GROUP BY STN, Date HAVING count(*) >= 2
 """
 
+_CHANGED_VALUES = " + ".join(
+    f"CASE WHEN m.{m} IS NOT DISTINCT FROM p.{m} THEN 0 ELSE 1 END" for m in MEASURES
+)
+
+CORRECTION_FILE_IMPACT = f"""
+WITH {_DISTINCT_VERSIONS_CTE},
+o AS (
+  SELECT *, lag(file_id) OVER w AS prev_file_id, lag(line_no) OVER w AS prev_line_no
+  FROM versions
+  WINDOW w AS (PARTITION BY STN, Date ORDER BY (issued IS NOT NULL), issued, file_id, line_no)
+),
+mine AS (SELECT o.* FROM o JOIN deliveries d ON d.file_id = o.file_id WHERE d.kind = 'correction'),
+cmp AS (
+  SELECT m.file_id, m.prev_file_id IS NULL AS is_new, ({_CHANGED_VALUES}) AS changed
+  FROM mine m LEFT JOIN versions p ON p.file_id = m.prev_file_id AND p.line_no = m.prev_line_no
+)
+SELECT file_id, count(*) AS n_station_days, count(*) FILTER (WHERE is_new) AS n_new,
+       count(*) FILTER (WHERE NOT is_new AND changed > 0) AS n_changed,
+       CAST(SUM(CASE WHEN is_new THEN 0 ELSE changed END) AS BIGINT) AS n_values_changed
+FROM cmp GROUP BY file_id
+"""
+
 # --- supervised table --------------------------------------------------------------------------
 
 STATION_LAGS = f"WITH {_LAGGED_CTE} SELECT * FROM lagged"

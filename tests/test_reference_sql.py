@@ -20,6 +20,7 @@ CASES = [
     (jobs.panel_as_of, R.STATION_DAYS_AS_OF_2016),
     (jobs.station_day_versions, R.STATION_DAY_VERSION_HISTORY),
     (jobs.duplicate_station_days, R.REDELIVERED_STATION_DAYS),
+    (jobs.correction_impact, R.CORRECTION_FILE_IMPACT),
     (jobs.station_lag, R.STATION_LAGS),
     (jobs.drop_incomplete, R.COMPLETE_LAGGED_ROWS),
     (jobs.forecast_projection, R.SUPERVISED_TABLE),
