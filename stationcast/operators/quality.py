@@ -169,8 +169,11 @@ def out_of_order_arrivals(records: DataFrame, deliveries: DataFrame) -> DataFram
     )
 
 
-def approx_rh_quantiles(current: DataFrame, target: str = "RH", accuracy: int = 10000) -> DataFrame:
-    """Approximate deciles of the target per station (a bounded-memory sketch per group)."""
+def approx_rh_quantiles(current: DataFrame, target: str = "RH", accuracy: int = 1000) -> DataFrame:
+    """Approximate deciles of the target per station (a bounded-memory sketch per group).
+
+    `accuracy` 1000 bounds the rank error by 0.1% of a station's values, ten times tighter than a
+    1% tolerance needs, while keeping each group's sketch small."""
     probs = [q / 10 for q in range(1, 10)]
     qs = current.where(F.col(target).isNotNull()).groupBy("STN").agg(
         F.percentile_approx(target, probs, accuracy).alias("_q")

@@ -8,6 +8,8 @@ never forces a recomputation of what was returned.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -35,6 +37,10 @@ class ForecastJob:
         self.weights = weights
         self.spec = spec
         self._cached: list[DataFrame] = []
+        # Jobs may fit several models from threads; the shared tables are built once.
+        self._lock = threading.RLock()
+        self._supervised: DataFrame | None = None
+        self._split: DataFrame | None = None
 
     # --- sources -----------------------------------------------------------------------------
     @cached_property
@@ -54,16 +60,22 @@ class ForecastJob:
         """Current station-day panel (latest delivered version of every day)."""
         return station_day_upsert(self.records, self.deliveries, as_of)
 
-    @cached_property
+    @property
     def supervised(self) -> DataFrame:
         """The supervised table, written once per run and read back by every later step."""
-        return self.ws.write(panel.lagged_from_panel(self.panel(), self.spec), "supervised")
+        with self._lock:
+            if self._supervised is None:
+                self._supervised = self.ws.write(panel.lagged_from_panel(self.panel(), self.spec), "supervised")
+            return self._supervised
 
-    @cached_property
+    @property
     def split(self) -> DataFrame:
         """Supervised rows tagged train/test by key hash; cached for the run."""
-        df = split.train_test_split(self.supervised, self.weights, self.seed, self.spec)
-        return self.keep(df)
+        with self._lock:
+            if self._split is None:
+                df = split.train_test_split(self.supervised, self.weights, self.seed, self.spec)
+                self._split = self.keep(df)
+            return self._split
 
     @property
     def train(self) -> DataFrame:
@@ -123,14 +135,12 @@ def model_report(job: ForecastJob, s: ModelSettings, name: str) -> DataFrame:
 def comparison_report(job: ForecastJob) -> DataFrame:
     """Tree, forest and boosted trees on one split, plus persistence through the tree's labeller,
     evaluated together in one aggregation grouped by model and split."""
-    scored = []
-    tree = None
-    for kind in models.KINDS:
-        model, path = job.fit(default_settings(kind), kind)
-        if kind == "decision_tree":
-            tree = model
-        scored.append(models.score(model, job.split, job.spec).withColumn("model", F.lit(kind)))
-    cuts = models.learned_cuts(tree)
+    # The three fits are independent: submit them together so their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(models.KINDS)) as pool:
+        fitted = list(pool.map(lambda kind: job.fit(default_settings(kind), kind)[0], models.KINDS))
+    scored = [models.score(m, job.split, job.spec).withColumn("model", F.lit(kind))
+              for kind, m in zip(models.KINDS, fitted)]
+    cuts = models.learned_cuts(fitted[models.KINDS.index("decision_tree")])
     persist = job.split.select(
         "split",
         labels.label_by_cuts(F.col(job.spec.target), cuts).alias(job.spec.label),
