@@ -79,9 +79,8 @@ def metrics_report(scored: DataFrame, model: str, split: str | None = None, labe
 def single_metric(scored: DataFrame, name: str, label: str = "WetDry", prediction: str = "prediction") -> DataFrame:
     """One metric over all rows as a one-row table; NULL when there are no rows."""
     m = metrics_by_group(scored, label, prediction, [])
-    base = scored.sparkSession.range(1).select(F.lit(1).alias("_k"))
-    joined = base.join(m.withColumn("_k", F.lit(1)), on="_k", how="left")
-    return joined.select(F.col(name).cast("double").alias(name))
+    # A global aggregate always yields one row: the metric, or NULL when there were no rows.
+    return m.agg(F.first(name).cast("double").alias(name))
 
 
 def accuracy_by(scored: DataFrame, keys: list[str], label: str = "WetDry", prediction: str = "prediction") -> DataFrame:
