@@ -24,7 +24,7 @@ from stationcast.spec import MEASURES
 def late_arrivals(records: DataFrame, deliveries: DataFrame, late_after: int = 30) -> DataFrame:
     """Per station: records with a known issue time, median and largest delay in whole days from
     the observed day to the (UTC) day its file was issued, and records later than `late_after`."""
-    v = distinct_versions(records, deliveries).where(F.col("_has_issued"))
+    v = distinct_versions(records, deliveries, with_measures=False).where(F.col("_has_issued"))
     delay = F.datediff(F.to_date(F.col("issued")), F.col("Date"))
     # Delays are whole days within the data's date range, so each station has few distinct ones.
     per_delay = v.groupBy("STN", delay.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
@@ -152,7 +152,7 @@ def out_of_order_arrivals(records: DataFrame, deliveries: DataFrame) -> DataFram
     (station, issue day of the file), and the latest day of all earlier issue days comes from a
     window over one row per (station, issue day), which the calendar bounds.
     """
-    v = distinct_versions(records, deliveries).select("STN", "Date", *VERSION_ORDER).withColumn("_sub", issue_day())
+    v = distinct_versions(records, deliveries, with_measures=False).select("STN", "Date", *VERSION_ORDER).withColumn("_sub", issue_day())
     order = [F.col(c).asc() for c in VERSION_ORDER]
     within = Window.partitionBy("STN", "_sub").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = v.select("STN", "_sub", "Date", F.max("Date").over(within).alias("_prior_in_sub"))

@@ -68,13 +68,18 @@ def station_day_upsert(records: DataFrame, deliveries: DataFrame, as_of=None) ->
     return current_versions(typed)
 
 
-def distinct_versions(records: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+def distinct_versions(records: DataFrame, deliveries: DataFrame | None = None, with_measures: bool = True) -> DataFrame:
     """Well-keyed typed records with identical landed copies collapsed to one row each.
 
     Rows equal in (file_id, line_no) are copies of one line, identical in every column, so a
-    hash `distinct` over the typed columns leaves one row per line.
+    hash `distinct` over the typed columns leaves one row per line. Without `with_measures` only
+    the key and lineage are kept (and the measures are never parsed), for jobs about versions
+    rather than values.
     """
-    dedup = lenient_cast(records).distinct()
+    typed = lenient_cast(records)
+    if not with_measures:
+        typed = typed.select("file_id", "line_no", "STN", "Date")
+    dedup = typed.distinct()
     if deliveries is not None:
         dedup = with_issue_time(dedup, deliveries)
     return dedup
@@ -143,7 +148,7 @@ def station_day_versions(records: DataFrame, deliveries: DataFrame) -> DataFrame
     A version becomes current at its file's issue time and stops being current when the next
     version's file is issued.
     """
-    o = ordered_versions(distinct_versions(records, deliveries))
+    o = ordered_versions(distinct_versions(records, deliveries, with_measures=False))
     return o.select(
         "STN",
         "Date",
