@@ -39,6 +39,7 @@ class ForecastJob:
         self._cached: list[DataFrame] = []
         # Jobs may fit several models from threads; the shared tables are built once.
         self._lock = threading.RLock()
+        self._current: DataFrame | None = None
         self._supervised: DataFrame | None = None
         self._split: DataFrame | None = None
 
@@ -60,12 +61,21 @@ class ForecastJob:
         """Current station-day panel (latest delivered version of every day)."""
         return station_day_upsert(self.records, self.deliveries, as_of)
 
+    @property
+    def current(self) -> DataFrame:
+        """The current station-day table (one row per station and day, the latest delivered
+        version), written once per run; the supervised table and scoring jobs read it."""
+        with self._lock:
+            if self._current is None:
+                self._current = self.ws.write(self.panel(), "current_station_days")
+            return self._current
+
     @property
     def supervised(self) -> DataFrame:
         """The supervised table, written once per run and read back by every later step."""
         with self._lock:
             if self._supervised is None:
-                self._supervised = self.ws.write(panel.lagged_from_panel(self.panel(), self.spec), "supervised")
+                self._supervised = self.ws.write(panel.lagged_from_panel(self.current, self.spec), "supervised")
             return self._supervised
 
     @property

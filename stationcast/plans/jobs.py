@@ -57,7 +57,8 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- versions ----------------------------------------------------------------------------------
 
 def station_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.station_day_upsert(_records(spark, data_dir), tables.deliveries(spark, data_dir))
+    """The current station-day table, written to the run folder and read back."""
+    return ForecastJob(spark, data_dir).current
 
 
 def panel_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -378,7 +379,7 @@ def _saved_tree(job: ForecastJob):
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     with ForecastJob(spark, data_dir) as job:
         model = _saved_tree(job)
-        base = forecasting.latest_complete_day(job.panel())
+        base = forecasting.latest_complete_day(job.current)
         scored = models.score(model, base, keep=["STN", "Date", "based_on"])
         return job.ws.write(scored.select("STN", "Date", "based_on", "prediction"), "next_day_forecast")
 
@@ -386,7 +387,7 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     with ForecastJob(spark, data_dir) as job:
         model = _saved_tree(job)
-        rows = panel.scoring_rows(job.panel())
+        rows = panel.scoring_rows(job.current)
         scored = models.score(model, rows, keep=["STN", "Date"])
         return job.ws.write(scored, "scored")
 

@@ -37,5 +37,10 @@ def test_lags_from_a_stored_panel_use_one_exchange_and_one_window(spark, small_d
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = jobs.station_day_upsert(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    from stationcast.operators import versions
+    from stationcast.sources import tables
+
+    current = versions.station_day_upsert(tables.day_records(spark, small_dir), tables.deliveries(spark, small_dir))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<file_id:bigint,line_no:bigint,STN:string,Date:string" in plan
     assert "FHX:" not in plan and "T10N:" not in plan
