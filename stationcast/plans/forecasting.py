@@ -1,8 +1,8 @@
 """End-to-end forecasting jobs: build the supervised table once, split it, fit, score, report.
 
-A `ForecastJob` holds what one run shares: the source tables, the written supervised table (the
-lineage cut every model reads from), the cached split, and the run folder where models and side
-tables are written. Reports return metrics as written tables, so releasing the cache at the end
+A `ForecastJob` holds what one run shares: the source tables, the written current station-day
+table and supervised table (lineage cuts: later steps read them back instead of re-resolving
+versions), the cached split, and the run folder where models and side tables are written. Reports return metrics as written tables, so releasing the cache at the end
 never forces a recomputation of what was returned.
 """
 
