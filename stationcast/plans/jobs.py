@@ -51,7 +51,9 @@ def mask_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.record_quarantine(_records(spark, data_dir), tables.stations(spark, data_dir))
+    """Rejected records with their reason, written to the run folder as the quarantine table."""
+    rejected = cleaning.record_quarantine(_records(spark, data_dir), tables.stations(spark, data_dir))
+    return ForecastJob(spark, data_dir).ws.write(rejected, "quarantine")
 
 
 # --- versions ----------------------------------------------------------------------------------
