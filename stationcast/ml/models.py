@@ -57,7 +57,7 @@ class ModelSettings:
 
 
 def default_settings(kind: str, **overrides) -> ModelSettings:
-    """The reference settings: a tree with at least 50 rows per child on three classes; a
+    """The standard settings per kind: a tree with at least 50 rows per child on three classes; a
     20-tree bagged forest (0.75 bootstrap sample, all features); 20 rounds of boosting on two
     classes (0.75 sample, step 0.1)."""
     if kind == "decision_tree":
