@@ -166,10 +166,17 @@ def _derived_accuracies(settings, axes, fit_l, val_l, spec, parallelism, workdir
     spark = fit_l.sparkSession
     scored = val_l
     predictions: list = [None] * len(settings)
-    for b, (base_settings, model) in enumerate(zip(bases, fitted)):
+    def saved_trees(item):
+        b, model = item
         path = f"{workdir.rstrip('/')}/base-{b}"
         model.write().overwrite().save(path)
-        trees = _read_trees(spark, f"{path}/data")
+        return _read_trees(spark, f"{path}/data")
+
+    # Saving a fit and reading its nodes back are small independent jobs: run them together.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        all_trees = list(pool.map(saved_trees, enumerate(fitted)))
+    for b, (base_settings, model) in enumerate(zip(bases, fitted)):
+        trees = all_trees[b]
         m = model.copy()
         m.setLeafCol(f"_leaf{b}")
         m.setPredictionCol("")
