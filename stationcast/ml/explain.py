@@ -71,9 +71,8 @@ def feature_importance(nodes: DataFrame, features: list[str]) -> DataFrame:
     return joined.select("feature", imp.alias("importance")).orderBy(F.desc("importance"), "feature")
 
 
-def params_table(model: PipelineModel) -> DataFrame:
+def params_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Every parameter of the fitted classifier, defaults included, as (param, value) text."""
     clf = classifier_stage(model)
     pairs = sorted((p.name, str(v)) for p, v in clf.extractParamMap().items())
-    spark = SparkSession.getActiveSession()
     return spark.createDataFrame(pairs, "param string, value string")

@@ -175,13 +175,19 @@ def tuning_report(job: ForecastJob, kind: str, parallelism: int = 8) -> DataFram
     result = tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed, parallelism,
                                 job.spec, workdir=job.ws.path("search", name))
     path = models.save(result.model, job.ws.path("models", name))
-    job.ws.write(result.candidates, f"{name}_candidates")
-    job.ws.write(tuning.leaderboard(result.candidates), f"{name}_leaderboard")
-    job.importance(result.model, path, name)
-    job.ws.write(explain.params_table(result.model), f"{name}_params")
-    job.ws.write(job.nodes(result.model, path), f"{name}_nodes")
     scored = models.score(result.model, job.split, job.spec)
-    return job.ws.write(metrics.metrics_report(scored, name), f"{name}_metrics")
+    side_tables = [
+        lambda: job.ws.write(result.candidates, f"{name}_candidates"),
+        lambda: job.ws.write(tuning.leaderboard(result.candidates), f"{name}_leaderboard"),
+        lambda: job.importance(result.model, path, name),
+        lambda: job.ws.write(explain.params_table(job.spark, result.model), f"{name}_params"),
+        lambda: job.ws.write(job.nodes(result.model, path), f"{name}_nodes"),
+        lambda: job.ws.write(metrics.metrics_report(scored, name), f"{name}_metrics"),
+    ]
+    # The tables all read the saved winner and the cached split: write them together.
+    with ThreadPoolExecutor(max_workers=len(side_tables)) as pool:
+        written = list(pool.map(lambda write: write(), side_tables))
+    return written[-1]
 
 
 def out_of_time_report(job: ForecastJob, cut_date: str) -> DataFrame:

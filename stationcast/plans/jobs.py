@@ -350,7 +350,7 @@ def tuning_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
     with ForecastJob(spark, data_dir) as job:
         result = _search(job, "decision_tree")
-        return job.ws.write(explain.params_table(result.model), "decision_tree_tuned_params")
+        return job.ws.write(explain.params_table(job.spark, result.model), "decision_tree_tuned_params")
 
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
