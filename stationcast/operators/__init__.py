@@ -1,0 +1 @@
+"""Table operators: DataFrame in, DataFrame out."""

@@ -1,0 +1 @@
+"""Ready-to-run jobs and the reference SQL that states the deterministic ones."""

@@ -1,0 +1 @@
+"""Readers of delivered tables and text files, and the run workspace."""

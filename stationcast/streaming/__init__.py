@@ -1,0 +1 @@
+"""Structured Streaming jobs and the bucketed station-day table they merge into."""
