@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.llm.decontaminate import with_leaks
 from stationcast.llm.mixing import mix_sources, with_sizes
 from stationcast.llm.pii import pseudonymize
+from stationcast.llm.simhash import near_duplicate_groups
 from stationcast.llm.text import table
 from stationcast.llm.url_filter import judge_urls
 from stationcast.sources.workspace import Workspace
@@ -47,3 +49,18 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by keyed pseudonyms of the same format."""
     return pseudonymize(table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    grouped = near_duplicate_groups(docs, Workspace(spark, name="simhash"), shingle=4, max_bits=4)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items: which items, and how much of each."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = with_leaks(docs, table(spark, data_dir, "benchmark"), keep_text=False)
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
