@@ -5,14 +5,18 @@ Every function takes (spark, folder of tables) and returns the whole result as a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.decontaminate import with_leaks
+from stationcast.llm.lattice_lm import score_documents, vocabulary_file
 from stationcast.llm.mixing import mix_sources, with_sizes
 from stationcast.llm.pii import pseudonymize
+from stationcast.llm.quality import score_quality
 from stationcast.llm.simhash import near_duplicate_groups
+from stationcast.llm.spot_signatures import compare_neighbours
 from stationcast.llm.text import table
+from stationcast.llm.toxicity import score_toxicity
 from stationcast.llm.url_filter import judge_urls
 from stationcast.sources.workspace import Workspace
 
@@ -25,6 +29,11 @@ URL_RULES = (
 )
 
 
+def id_fold(remainder: int) -> Column:
+    """True for the fifth of the documents whose id hashes to `remainder`."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == remainder
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret that pseudonyms depend on, from the session's `stationcast.pii.key`."""
     return spark.conf.get("stationcast.pii.key", "unset")
@@ -64,3 +73,29 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     marked = with_leaks(docs, table(spark, data_dir, "benchmark"), keep_text=False)
     return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
+    return score_toxicity(docs, labels, id_fold(0), Workspace(spark, name="toxicity"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, and whether it is good enough to train on."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    scored = score_quality(docs, labels, Workspace(spark, name="quality"), keep_text=False)
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signature fingerprint of every document, and its likeness to an edited version and to the next document."""
+    zones = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return compare_neighbours(table(spark, data_dir, "documents"), zones)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the documents is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    return score_documents(docs, id_fold(1), vocabulary_file(), Workspace(spark, name="lattice"))

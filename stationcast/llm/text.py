@@ -35,3 +35,9 @@ def words(text: str | None) -> list[str]:
 def lower_words(text: str | None) -> list[str]:
     """The words of a text with A-Z in lower case."""
     return words(text.translate(_TO_LOWER)) if text else []
+
+
+def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
+    """(`doc_id`, `column`) for the ids whose labels are all 0 or all 1."""
+    each = labels.groupBy("doc_id").agg(F.min(column).alias(column), F.max(column).alias("_most"))
+    return each.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1) & (F.col(column) == F.col("_most"))).drop("_most")
