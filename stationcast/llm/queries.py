@@ -15,6 +15,7 @@ from stationcast.llm.pii import pseudonymize
 from stationcast.llm.quality import score_quality
 from stationcast.llm.simhash import near_duplicate_groups
 from stationcast.llm.spot_signatures import compare_neighbours
+from stationcast.llm.suffix_dedup import remove_repeats
 from stationcast.llm.text import table
 from stationcast.llm.toxicity import score_toxicity
 from stationcast.llm.url_filter import judge_urls
@@ -99,3 +100,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a fifth of the documents is held out from training."""
     docs = table(spark, data_dir, "documents")
     return score_documents(docs, id_fold(1), vocabulary_file(), Workspace(spark, name="lattice"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that occur earlier are removed."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, Workspace(spark, name="passages"), length=100).drop("kept")
