@@ -177,7 +177,8 @@ def remove_repeats(docs: DataFrame, space: Workspace, length: int = 100, task_se
             a, c, d, t, f, e = (np.concatenate(x) for x in zip(*held))
             order = np.lexsort((f, t, d, c, a))
             a, c, d, t, f, e = (x[order] for x in (a, c, d, t, f, e))
-            again = np.append(False, (a[1:] == a[:-1]) & (c[1:] == c[:-1]))
+            again = np.zeros(len(a), bool)
+            again[1:] = (a[1:] == a[:-1]) & (c[1:] == c[:-1])
             # Rows of one document given twice are not repeats of each other.
             leader = np.maximum.accumulate(np.where(again, 0, np.arange(len(a))))
             again &= (d != d[leader]) | (t != t[leader]) | (f != f[leader])
