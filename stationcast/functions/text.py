@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 # ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed.
 ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 
+# \z, unlike $, does not match before a final line separator.
 # A number: ASCII digits with an optional leading sign and an optional decimal fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A day: exactly eight ASCII digits, read as yyyyMMdd.
-DAY_PATTERN = r"^[0-9]{8}$"
+DAY_PATTERN = r"\A[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:

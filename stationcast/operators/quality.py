@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,11 +139,6 @@ def duplicate_landings(records: DataFrame) -> DataFrame:
     )
 
 
-def unique_lines(records: DataFrame) -> DataFrame:
-    """One copy of every landed line: rows equal in (file_id, line_no) are copies."""
-    return records.dropDuplicates(["file_id", "line_no"])
-
-
 def out_of_order_arrivals(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per station, records arriving after a later day of the same station had already arrived.
 
@@ -183,14 +178,21 @@ def approx_rh_quantiles(current: DataFrame, target: str = "RH", accuracy: int =
     )
 
 
-def approx_distinct_station_days(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per year of observation: approximate distinct station-days and reporting stations
-    (HyperLogLog++ sketches, merged across tasks)."""
+def approx_distinct_station_days(records: DataFrame, lg_size: int = 16) -> DataFrame:
+    """Per year of observation: approximate distinct station-days and reporting stations.
+
+    Sketches of 2^`lg_size` registers over 64-bit key hashes, merged across tasks; at 16 the
+    standard error is about 0.4%, so counts stay well within 3% over any number of years.
+    """
     typed = lenient_cast(records).select("STN", "Date")
+
+    def distinct(key: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_size)), F.lit(0)).cast("long")
+
     return typed.groupBy(F.year("Date").alias("year")).agg(
-        F.approx_count_distinct(F.struct("STN", "Date"), rsd).alias("station_days"),
-        F.approx_count_distinct("STN", rsd).alias("stations"),
-    ).select(F.col("year").cast("int"), F.col("station_days").cast("long"), F.col("stations").cast("long"))
+        distinct(F.xxhash64("STN", "Date")).alias("station_days"),
+        distinct(F.when(F.col("STN").isNotNull(), F.xxhash64("STN"))).alias("stations"),
+    ).select(F.col("year").cast("int"), "station_days", "stations")
 
 
 def station_drift(current: DataFrame, measures=MEASURES, threshold: float = 3.0, min_years: int = 5) -> DataFrame:

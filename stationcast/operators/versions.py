@@ -8,8 +8,6 @@ delivered millions of times reaches the shuffle as one row per task.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +29,12 @@ def with_issue_time(records: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def issued_up_to(records_with_issue: DataFrame, as_of) -> DataFrame:
-    """Keep records of files issued at or before `as_of` (unknown issue times always count)."""
-    if isinstance(as_of, str):
-        as_of = _dt.datetime.fromisoformat(as_of)
+    """Keep records of files issued at or before `as_of` (unknown issue times always count).
+
+    Issue times are wall-clock times, so `as_of` is read as text: no session time zone applies.
+    """
     return records_with_issue.where(
-        ~F.col("_has_issued") | (F.col("issued") <= F.lit(as_of).cast("timestamp_ntz"))
+        ~F.col("_has_issued") | (F.col("issued") <= F.lit(str(as_of)).cast("timestamp_ntz"))
     )
 
 

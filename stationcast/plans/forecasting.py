@@ -111,6 +111,7 @@ class ForecastJob:
     # --- models ------------------------------------------------------------------------------
     def fit(self, s: ModelSettings, name: str, train: DataFrame | None = None):
         """Fit and save a forecaster; returns (model, saved path)."""
+        models.check_settings(s)  # before any table is built
         model = models.fit_forecaster(self.train if train is None else train, s, self.spec)
         path = models.save(model, self.ws.path("models", name))
         return model, path

@@ -51,9 +51,14 @@ def mask_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected records with their reason, written to the run folder as the quarantine table."""
-    rejected = cleaning.record_quarantine(_records(spark, data_dir), tables.stations(spark, data_dir))
-    return ForecastJob(spark, data_dir).ws.write(rejected, "quarantine")
+    """Rejected records with their reason, written to the run folder as the quarantine table.
+
+    The other records are written beside it as `accepted`, for the panel to read.
+    """
+    records, space = _records(spark, data_dir), ForecastJob(spark, data_dir).ws
+    rejected = space.write(cleaning.record_quarantine(records, tables.stations(spark, data_dir)), "quarantine")
+    space.write(records.join(rejected.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti"), "accepted")
+    return rejected
 
 
 # --- versions ----------------------------------------------------------------------------------

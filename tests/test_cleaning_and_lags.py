@@ -142,3 +142,36 @@ def test_text_file_layout_flags_a_short_first_line(spark):
     rows = {os.path.basename(r.file): r for r in tables.text_file_layout(spark, folder).collect()}
     assert rows["full.txt"].ok and rows["full.txt"].n_records == 3 and rows["full.txt"].n_short == 0
     assert not rows["short.txt"].ok and rows["short.txt"].first_width == 3 and rows["short.txt"].n_short == 1
+
+
+def test_numbers_end_at_the_end_of_the_text(spark):
+    from pyspark.sql import functions as F
+
+    from stationcast.functions.text import is_malformed, parse_number
+
+    # Made-up values followed by characters that regular expressions may take for a line end.
+    values = spark.createDataFrame([("12\u0085",), ("12\u2028",), ("12",)], "v string")
+    got = values.select(parse_number(F.col("v")), is_malformed(F.col("v"))).collect()
+    assert [tuple(r) for r in got] == [(None, True), (None, True), (12.0, False)]
+
+
+def test_typing_a_scan_does_not_shuffle(spark, small_dir):
+    from stationcast.plans import jobs
+
+    for job in (jobs.station_csv_scan, jobs.daily_projection, jobs.lenient_cast):
+        assert "Exchange" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_issue_times_ignore_the_session_time_zone(spark, small_dir):
+    from stationcast.operators.versions import issued_up_to, with_issue_time
+    from stationcast.sources import tables
+
+    records = tables.day_records(spark, small_dir).select("file_id", "line_no")
+    counts = set()
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        issued = spark.sql("SELECT 1L AS file_id, TIMESTAMP_NTZ '2016-01-01 00:00:00' AS issued")
+        one = records.limit(1).withColumn("file_id", records.file_id * 0 + 1)
+        counts.add(issued_up_to(with_issue_time(one, issued), "2016-01-01 00:00:00").count())
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert counts == {1}
