@@ -30,6 +30,7 @@ from stationcast.sources.workspace import Workspace
 END = " "
 _START = "▁"
 _FLUSH = 300_000
+_SHORT = 24
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -47,25 +48,28 @@ class Lattice:
 
     def __init__(self, weights: dict[str, float]):
         """`weights` are log-weights; each of the two groups is scaled to add up to 1."""
-        spelled = {f"<{b:02x}>": min(weights.values()) for b in range(256)}
+        # Bytes have names that no text holds, as words have no spaces.
+        spelled = {f" {b:02x}": min(weights.values()) for b in range(256)}
         full = {"": -log(4.0), _START: min(weights.values())} | spelled | weights
         total = {first: sum(exp(w) for p, w in full.items() if p.startswith(_START) == first) for first in (True, False)}
         self.logs = {p: w - log(total[p.startswith(_START)]) for p, w in full.items()}
-        self.longest = max(map(len, weights))
+        self.begun = {p[:k] for p in self.logs for k in range(1, len(p) + 1)}
 
     def arcs(self, text: str) -> Iterator[tuple[int, int, float, tuple[str, ...]]]:
         """(from, to, log-probability, pieces) over the marked word, by start."""
-        get, n = self.logs.get, len(text)
+        get, begun, n = self.logs.get, self.begun, len(text)
         for i in range(n):
             single = False
-            for j in range(i + 1, min(n, i + self.longest) + 1):
+            for j in range(i + 1, n + 1):
                 piece = text[i:j]
+                if piece not in begun:
+                    break
                 weight = get(piece)
                 if weight is not None and (i == 0) == (piece[0] == _START):
                     single |= j == i + 1
                     yield i, j, weight, (piece,)
             if not single:
-                spelled = tuple(f"<{b:02x}>" for b in text[i].encode("utf-8", "surrogatepass"))
+                spelled = tuple(f" {b:02x}" for b in text[i].encode("utf-8", "surrogatepass"))
                 yield i, i + 1, sum(self.logs[p] for p in spelled), spelled
 
     def forward(self, text: str, arcs: Iterable[tuple]) -> list[float]:
@@ -87,6 +91,21 @@ class Lattice:
         """Add to `counts` how often each piece is used in the word on average."""
         text = _START + word
         arcs = list(self.arcs(text))
+        if len(text) <= _SHORT:
+            # No path of a short word underflows, so plain products do.
+            weighed = [(i, j, exp(weight), pieces) for i, j, weight, pieces in arcs]
+            ahead, behind = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
+            for i, j, weight, _ in weighed:
+                ahead[j] += ahead[i] * weight
+            for i, j, weight, pieces in reversed(weighed):
+                through = weight * behind[j]
+                behind[i] += through
+                share = ahead[i] * through / ahead[-1]
+                if share > 1e-9:
+                    for piece in pieces:
+                        counts[piece] += share
+            counts[""] += 1
+            return
         alpha = self.forward(text, arcs)
         beta = [float("-inf")] * len(text) + [0.0]
         for i, j, weight, pieces in reversed(arcs):
