@@ -216,18 +216,23 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, space: W
         table, key = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                out = []
+                out, keys, rare, times = [], [], [], []
                 part = batch.slice(at, 500)
                 for doc_id, text, held in zip(*[part.column(c) for c in ("doc_id", "text", "held_out")]):
                     key, found, n_known, base, model = key + 1, lower_words(text.as_py()), 0, 0.0, 0.0
                     for word, n in Counter([*found, END]).items():
                         entry = table.get(word)
                         if entry is None:
-                            out.append((key, None, None, word, n, None, None, None))
+                            keys.append(key)
+                            rare.append(word)
+                            times.append(n)
                         else:
                             n_known, base, model = n_known + n * entry[0], base + n * entry[1], model + n * entry[2]
                     out.append((key, doc_id.as_py(), held.as_py(), None, len(found) + 1, n_known, base, model))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+                given = {"key": keys, "word": rare, "n": times}
+                columns = [pa.array(given[c], t) if c in given else pa.nulls(len(keys), t) for c, t in zip(names, types)]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = "key long, doc_id long, held_out boolean, word string, n long, n_known long, base double, model double"
     parts = space.write(rows.mapInArrow(look_up, schema), "lookups")
