@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_TO_LOWER = str.maketrans(UPPER, LOWER)
+# Lower-cases A-Z in UTF-8 bytes; much faster than str.translate() on texts that are not all ASCII.
+_TO_LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 _find_words = re.compile(WORD).findall
 # White space to str.split() that the word rule keeps inside words.
 _OTHER_SPACE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
@@ -34,7 +35,9 @@ def words(text: str | None) -> list[str]:
 
 def lower_words(text: str | None) -> list[str]:
     """The words of a text with A-Z in lower case."""
-    return words(text.translate(_TO_LOWER)) if text else []
+    if not text:
+        return []
+    return words(text.encode("utf-8", "surrogatepass").translate(_TO_LOWER).decode("utf-8", "surrogatepass"))
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
