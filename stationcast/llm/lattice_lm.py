@@ -14,9 +14,9 @@ their counts and new ones from their pieces. Word counts cover the whole corpus
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from math import exp, log, log10
+from math import exp, log, log1p, log10
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -53,71 +53,101 @@ class Lattice:
         full = {"": -log(4.0), _START: min(weights.values())} | spelled | weights
         total = {first: sum(exp(w) for p, w in full.items() if p.startswith(_START) == first) for first in (True, False)}
         self.logs = {p: w - log(total[p.startswith(_START)]) for p, w in full.items()}
-        self.begun = {p[:k] for p in self.logs for k in range(1, len(p) + 1)}
+        # Log-probabilities of the pieces at a word's start and within it; minus infinity for
+        # what only begins a piece, so that one look-up tells whether a longer piece may follow.
+        self.steps = {}
+        for first in (True, False):
+            pieces = {p: w for p, w in self.logs.items() if p and p.startswith(_START) == first}
+            self.steps[first] = dict.fromkeys((p[:k] for p in pieces for k in range(1, len(p))), float("-inf")) | pieces
+        self.plain = {first: {p: exp(w) for p, w in steps.items()} for first, steps in self.steps.items()}
+
+    @staticmethod
+    def spelling(char: str) -> list[str]:
+        """The byte pieces of a character outside the vocabulary."""
+        return [f" {b:02x}" for b in char.encode("utf-8", "surrogatepass")]
 
-    def arcs(self, text: str) -> Iterator[tuple[int, int, float, tuple[str, ...]]]:
-        """(from, to, log-probability, pieces) over the marked word, by start."""
-        get, begun, n = self.logs.get, self.begun, len(text)
-        for i in range(n):
-            single = False
+    def score(self, word: str) -> float:
+        """Natural log-probability of a word, all segmentations together."""
+        return self.forward(_START + word)[-1] + self.logs[""]
+
+    def forward(self, text: str, arcs: list[tuple[int, int, float, str]] | None = None) -> list[float]:
+        """Log-probability of reaching each place of the marked word; `arcs` takes each (from, to, log-probability, piece)."""
+        n, none = len(text), float("-inf")
+        reached: list[list[float]] = [[0.0], *([] for _ in text)]
+        alpha, get = [], self.steps[True].get
+        for i in range(n + 1):
+            ways = reached[i]
+            here = ways[0]
+            if len(ways) == 2:
+                low = ways[1]
+                if low > here:
+                    here, low = low, here
+                here += log1p(exp(low - here))
+            elif len(ways) > 2:
+                here = max(ways)
+                here += log(sum([exp(w - here) for w in ways]))
+            alpha.append(here)
+            if i < n and get(text[i], none) == none:
+                weight = sum(self.logs[p] for p in self.spelling(text[i]))
+                reached[i + 1].append(here + weight)
+                if arcs is not None:
+                    arcs.append((i, i + 1, weight, f" {text[i]}"))
             for j in range(i + 1, n + 1):
                 piece = text[i:j]
-                if piece not in begun:
-                    break
                 weight = get(piece)
-                if weight is not None and (i == 0) == (piece[0] == _START):
-                    single |= j == i + 1
-                    yield i, j, weight, (piece,)
-            if not single:
-                spelled = tuple(f" {b:02x}" for b in text[i].encode("utf-8", "surrogatepass"))
-                yield i, i + 1, sum(self.logs[p] for p in spelled), spelled
-
-    def forward(self, text: str, arcs: Iterable[tuple]) -> list[float]:
-        """Log-probability of reaching each place of the marked word."""
-        alpha = [0.0] + [float("-inf")] * len(text)
-        for i, j, weight, _ in arcs:
-            a, b = alpha[j], alpha[i] + weight
-            if a < b:
-                a, b = b, a
-            alpha[j] = a + log(1.0 + exp(b - a)) if b > a - 40 else a
+                if weight is None:
+                    break
+                if weight != none:
+                    reached[j].append(here + weight)
+                    if arcs is not None:
+                        arcs.append((i, j, weight, piece))
+            if i == 0:
+                get = self.steps[False].get
         return alpha
 
-    def score(self, word: str) -> float:
-        """Natural log-probability of a word, all segmentations together."""
-        text = _START + word
-        return self.forward(text, self.arcs(text))[-1] + self.logs[""]
+    def expect(self, word: str, counts: dict[str, float]) -> None:
+        """Add to `counts` how often each piece is used in the word on average.
 
-    def expect(self, word: str, counts: Counter) -> None:
-        """Add to `counts` how often each piece is used in the word on average."""
+        Characters outside the vocabulary are counted with a space before them; `spelling` gives their pieces.
+        """
         text = _START + word
-        arcs = list(self.arcs(text))
-        if len(text) <= _SHORT:
-            # No path of a short word underflows, so plain products do.
-            weighed = [(i, j, exp(weight), pieces) for i, j, weight, pieces in arcs]
-            ahead, behind = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
-            for i, j, weight, _ in weighed:
-                ahead[j] += ahead[i] * weight
-            for i, j, weight, pieces in reversed(weighed):
-                through = weight * behind[j]
-                behind[i] += through
-                share = ahead[i] * through / ahead[-1]
-                if share > 1e-9:
-                    for piece in pieces:
-                        counts[piece] += share
-            counts[""] += 1
-            return
-        alpha = self.forward(text, arcs)
-        beta = [float("-inf")] * len(text) + [0.0]
-        for i, j, weight, pieces in reversed(arcs):
-            share = alpha[i] + weight + beta[j] - alpha[-1]
-            if share > -20:
-                for piece in pieces:
-                    counts[piece] += exp(share)
-            a, b = beta[i], beta[j] + weight
-            if a < b:
-                a, b = b, a
-            beta[i] = a + log(1.0 + exp(b - a)) if b > a - 40 else a
+        n = len(text)
         counts[""] += 1
+        if n > _SHORT:
+            arcs: list = []
+            alpha = self.forward(text, arcs)
+            beta = [float("-inf")] * n + [0.0]
+            for i, j, weight, piece in reversed(arcs):
+                counts[piece] += exp(alpha[i] + weight + beta[j] - alpha[-1])
+                a, b = beta[i], beta[j] + weight
+                if a < b:
+                    a, b = b, a
+                beta[i] = a + log(1.0 + exp(b - a))
+            return
+        # No path of a short word underflows, so plain products do.
+        ahead, behind, arcs = [1.0] + [0.0] * n, [0.0] * n + [1.0], []
+        get = self.plain[True].get
+        for i in range(n):
+            here = ahead[i]
+            if not get(text[i]):
+                weight = exp(sum(self.logs[p] for p in self.spelling(text[i])))
+                ahead[i + 1] += here * weight
+                arcs.append((i, i + 1, weight, f" {text[i]}"))
+            for j in range(i + 1, n + 1):
+                piece = text[i:j]
+                weight = get(piece)
+                if weight is None:
+                    break
+                if weight:
+                    ahead[j] += here * weight
+                    arcs.append((i, j, weight, piece))
+            if i == 0:
+                get = self.plain[False].get
+        scale = 1.0 / ahead[n]
+        for i, j, weight, piece in reversed(arcs):
+            through = weight * behind[j]
+            behind[i] += through
+            counts[piece] += ahead[i] * through * scale
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -154,10 +184,14 @@ def fit_lattice(known: DataFrame, pieces: dict[str, float], rounds: int = 2) ->
         shared = known.sparkSession.sparkContext.broadcast(lattice)
 
         def expect(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            counts: Counter = Counter()
+            lattice, counts = shared.value, defaultdict(float)
             for batch in batches:
                 for word in batch.column("word").to_pylist():
-                    shared.value.expect(word, counts)
+                    lattice.expect(word, counts)
+            for spelled in [p for p in counts if p not in lattice.logs]:
+                n = counts.pop(spelled)
+                for piece in lattice.spelling(spelled[1:]):
+                    counts[piece] += n
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.float64())], names=["piece", "n"])
 
         # One row for each piece of the vocabulary at most.
