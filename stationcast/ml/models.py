@@ -8,6 +8,7 @@ partitions, and only split statistics reach the driver.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
@@ -133,6 +134,12 @@ def class_counts_of(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> dict
     return {r[0]: r[1] for r in labelled.groupBy(spec.label).count().collect() if r[0] is not None}
 
 
+def warn_of_empty_classes(empty: list[float]) -> None:
+    """Warn when learned cuts leave classes without a training row; a model never predicts those."""
+    if empty:
+        warnings.warn(f"no training row falls in class(es) {sorted(empty)}", stacklevel=2)
+
+
 def fit_forecaster(train_rows: DataFrame, s: ModelSettings, spec: PanelSpec = DEFAULT_SPEC,
                    partitions: int | None = None) -> PipelineModel:
     """Fit labeller, packer and classifier on training rows; refuse a single-class target."""
@@ -148,6 +155,8 @@ def fit_forecaster(train_rows: DataFrame, s: ModelSettings, spec: PanelSpec = DE
             )
         if s.kind == "boosted_trees" and sorted(counts) != [0.0, 1.0]:
             raise SingleClassError(f"boosted trees need classes 0 and 1, got {sorted(counts)}")
+        n_classes = s.k if s.label_rule == "quantile" else 2
+        warn_of_empty_classes([float(c) for c in range(n_classes) if float(c) not in counts])
         model = classifier(s, spec).fit(labelled)
     finally:
         rows.unpersist()

@@ -12,6 +12,7 @@ validation rows and one aggregation.
 from __future__ import annotations
 
 import itertools
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -168,9 +169,13 @@ def _derived_accuracies(settings, axes, fit_l, val_l, spec, parallelism, workdir
     predictions: list = [None] * len(settings)
     def saved_trees(item):
         b, model = item
-        path = f"{workdir.rstrip('/')}/base-{b}"
-        model.write().overwrite().save(path)
-        return _read_trees(spark, f"{path}/data")
+        path = f"{workdir.rstrip('/')}/base-{uuid.uuid4().hex}"
+        model.write().save(path)
+        trees = _read_trees(spark, f"{path}/data")
+        # Only the winner is kept; this folder was made two lines above.
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return trees
 
     # Saving a fit and reading its nodes back are small independent jobs: run them together.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -166,13 +166,13 @@ def correction_impact(records: DataFrame, deliveries: DataFrame, kind: str = "co
     was current just before, and how many measure values changed in all. Values compare as typed
     numbers, NULL equal to NULL.
 
-    Only the file's own versions look up their predecessors, by lineage (a unique key), so the
-    lookup join has no hot key.
+    Only the file's own versions look up their predecessors, by lineage (a unique key). New
+    station-days have none; their own line number stands in, which spreads them over the tasks.
     """
     v = distinct_versions(records, deliveries)
     o = ordered_versions(v)
     files = deliveries.where(F.col("kind") == kind).select("file_id")
-    mine = o.join(files, "file_id", "left_semi").select("STN", "Date", "file_id", "line_no", "prev_file_id", "prev_line_no")
+    mine = o.join(files, "file_id", "left_semi").select("STN", "Date", "file_id", "line_no", "prev_file_id", F.coalesce("prev_line_no", "line_no").alias("prev_line_no"))
     values = v.select("file_id", "line_no", *MEASURES)
     prev_values = values.select(
         F.col("file_id").alias("prev_file_id"), F.col("line_no").alias("prev_line_no"),

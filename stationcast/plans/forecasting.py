@@ -29,7 +29,9 @@ class ForecastJob:
     """Shared state of one forecasting run over a folder of delivered tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
-                 seed: int = 42, weights: tuple[float, float] = (0.7, 0.3), spec: PanelSpec = DEFAULT_SPEC):
+                 seed: int = 42, weights: tuple[float, float] = (0.7, 0.3), spec: PanelSpec = DEFAULT_SPEC,
+                 supervised: str | None = None):
+        """`supervised` names a supervised table written earlier; without it the run builds its own."""
         self.spark = spark
         self.data_dir = data_dir
         self.ws = workspace or Workspace(spark, name="forecast")
@@ -40,7 +42,7 @@ class ForecastJob:
         # Jobs may fit several models from threads; the shared tables are built once.
         self._lock = threading.RLock()
         self._current: DataFrame | None = None
-        self._supervised: DataFrame | None = None
+        self._supervised: DataFrame | None = spark.read.parquet(supervised) if supervised else None
         self._split: DataFrame | None = None
 
     # --- sources -----------------------------------------------------------------------------
@@ -165,7 +167,7 @@ def comparison_report(job: ForecastJob) -> DataFrame:
     return job.ws.write(m.select("model", "split", *metrics.METRIC_COLUMNS), "comparison_metrics")
 
 
-def tuning_report(job: ForecastJob, kind: str, parallelism: int = 8) -> DataFrame:
+def tuning_report(job: ForecastJob, kind: str, parallelism: int = 8, k: int = 3) -> DataFrame:
     """Grid search on training rows only; write the leaderboard, the winner's importances,
     parameters and node table; save the winner; return its train and test metrics."""
     if kind == "decision_tree":
@@ -173,7 +175,7 @@ def tuning_report(job: ForecastJob, kind: str, parallelism: int = 8) -> DataFram
     else:
         axes, ratio = tuning.FOREST_GRID, 0.85
     name = f"{kind}_tuned"
-    result = tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed, parallelism,
+    result = tuning.grid_search(job.train, default_settings(kind, k=k), axes, ratio, job.seed, parallelism,
                                 job.spec, workdir=job.ws.path("search", name))
     path = models.save(result.model, job.ws.path("models", name))
     scored = models.score(result.model, job.split, job.spec)

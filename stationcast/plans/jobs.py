@@ -122,8 +122,12 @@ def lag_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- split, labels, features -------------------------------------------------------------------
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.train_test_split(_supervised(spark, data_dir))
+def train_test_split(spark: SparkSession, data_dir: str, supervised: str | None = None) -> DataFrame:
+    """Supervised rows tagged train or test, written to the run folder and read back, so that
+    steps which read them more than once do not build them again."""
+    job = ForecastJob(spark, data_dir, supervised=supervised)
+    rows = job.supervised if supervised else _supervised(spark, data_dir)
+    return job.ws.write(split.train_test_split(rows), "split")
 
 
 def _train(spark, data_dir) -> DataFrame:
@@ -137,7 +141,9 @@ def quantile_cuts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 def empty_class_check(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     train = _train(spark, data_dir)
     cuts = labels.collect_cuts(labels.exact_cuts(train, k))
-    return labels.empty_class_check(train, cuts)
+    checked = labels.empty_class_check(train, cuts)
+    models.warn_of_empty_classes([r["class"] for r in checked.where("empty").collect()])
+    return checked
 
 
 def _label_feature_rows(spark, data_dir, k: int = 3) -> DataFrame:
@@ -222,22 +228,22 @@ def wet_day_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- models ------------------------------------------------------------------------------------
 
-def _fit_nodes(spark, data_dir, kind: str) -> DataFrame:
-    with ForecastJob(spark, data_dir) as job:
-        model, path = job.fit(default_settings(kind), kind)
+def _fit_nodes(spark, data_dir, kind: str, k: int, supervised: str | None) -> DataFrame:
+    with ForecastJob(spark, data_dir, supervised=supervised) as job:
+        model, path = job.fit(default_settings(kind, k=k), kind)
         return job.ws.write(job.nodes(model, path), f"{kind}_nodes")
 
 
-def decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_nodes(spark, data_dir, "decision_tree")
+def decision_tree_fit(spark: SparkSession, data_dir: str, k: int = 3, supervised: str | None = None) -> DataFrame:
+    return _fit_nodes(spark, data_dir, "decision_tree", k, supervised)
 
 
-def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_nodes(spark, data_dir, "random_forest")
+def random_forest_fit(spark: SparkSession, data_dir: str, k: int = 3, supervised: str | None = None) -> DataFrame:
+    return _fit_nodes(spark, data_dir, "random_forest", k, supervised)
 
 
-def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_nodes(spark, data_dir, "boosted_trees")
+def boosted_trees_fit(spark: SparkSession, data_dir: str, k: int = 2, supervised: str | None = None) -> DataFrame:
+    return _fit_nodes(spark, data_dir, "boosted_trees", k, supervised)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,21 +286,21 @@ def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reports -----------------------------------------------------------------------------------
 
-def _report(spark, data_dir, kind: str) -> DataFrame:
-    with ForecastJob(spark, data_dir) as job:
-        return forecasting.model_report(job, default_settings(kind), kind)
+def _report(spark, data_dir, kind: str, k: int, supervised: str | None) -> DataFrame:
+    with ForecastJob(spark, data_dir, supervised=supervised) as job:
+        return forecasting.model_report(job, default_settings(kind, k=k), kind)
 
 
-def decision_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "decision_tree")
+def decision_tree_report(spark: SparkSession, data_dir: str, k: int = 3, supervised: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "decision_tree", k, supervised)
 
 
-def random_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "random_forest")
+def random_forest_report(spark: SparkSession, data_dir: str, k: int = 3, supervised: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "random_forest", k, supervised)
 
 
-def boosted_trees_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "boosted_trees")
+def boosted_trees_report(spark: SparkSession, data_dir: str, k: int = 2, supervised: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "boosted_trees", k, supervised)
 
 
 def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,35 +371,36 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
         return job.ws.write(job.nodes(result.model, path), "decision_tree_tuned_nodes")
 
 
-def decision_tree_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    with ForecastJob(spark, data_dir) as job:
-        return forecasting.tuning_report(job, "decision_tree")
+def decision_tree_tuning_report(spark: SparkSession, data_dir: str, k: int = 3, supervised: str | None = None) -> DataFrame:
+    with ForecastJob(spark, data_dir, supervised=supervised) as job:
+        return forecasting.tuning_report(job, "decision_tree", k=k)
 
 
-def random_forest_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    with ForecastJob(spark, data_dir) as job:
-        return forecasting.tuning_report(job, "random_forest")
+def random_forest_tuning_report(spark: SparkSession, data_dir: str, k: int = 3, supervised: str | None = None) -> DataFrame:
+    with ForecastJob(spark, data_dir, supervised=supervised) as job:
+        return forecasting.tuning_report(job, "random_forest", k=k)
 
 
 # --- scoring with a saved model ----------------------------------------------------------------
 
-def _saved_tree(job: ForecastJob):
-    """Fit and save the three-class tree, then load it back as a scoring job would."""
-    _, path = job.fit(default_settings("decision_tree"), "decision_tree")
+def _saved_tree(job: ForecastJob, path: str | None):
+    """The model saved at `path`; without one, a three-class tree fitted and saved in this run."""
+    if path is None:
+        _, path = job.fit(default_settings("decision_tree"), "decision_tree")
     return models.load(path)
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_forecast(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     with ForecastJob(spark, data_dir) as job:
-        model = _saved_tree(job)
+        model = _saved_tree(job, model_path)
         base = forecasting.latest_complete_day(job.current)
         scored = models.score(model, base, keep=["STN", "Date", "based_on"])
         return job.ws.write(scored.select("STN", "Date", "based_on", "prediction"), "next_day_forecast")
 
 
-def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     with ForecastJob(spark, data_dir) as job:
-        model = _saved_tree(job)
+        model = _saved_tree(job, model_path)
         rows = panel.scoring_rows(job.current)
         scored = models.score(model, rows, keep=["STN", "Date"])
         return job.ws.write(scored, "scored")
