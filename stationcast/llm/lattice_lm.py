@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from math import exp, log, log1p, log10
+from math import exp, log, log10
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,7 +30,7 @@ from stationcast.sources.workspace import Workspace
 END = " "
 _START = "▁"
 _FLUSH = 300_000
-_SHORT = 24
+_NEVER = float("-inf")
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
@@ -53,13 +53,12 @@ class Lattice:
         full = {"": -log(4.0), _START: min(weights.values())} | spelled | weights
         total = {first: sum(exp(w) for p, w in full.items() if p.startswith(_START) == first) for first in (True, False)}
         self.logs = {p: w - log(total[p.startswith(_START)]) for p, w in full.items()}
-        # Log-probabilities of the pieces at a word's start and within it; minus infinity for
-        # what only begins a piece, so that one look-up tells whether a longer piece may follow.
-        self.steps = {}
-        for first in (True, False):
-            pieces = {p: w for p, w in self.logs.items() if p and p.startswith(_START) == first}
-            self.steps[first] = dict.fromkeys((p[:k] for p in pieces for k in range(1, len(p))), float("-inf")) | pieces
-        self.plain = {first: {p: exp(w) for p, w in steps.items()} for first, steps in self.steps.items()}
+        # A word's first piece is looked up whole. The others are found from their last character
+        # backwards: minus infinity marks what only ends a piece, so that a longer one may follow.
+        self.first = {p: w for p, w in self.logs.items() if p.startswith(_START)}
+        self.longest = max(map(len, self.first))
+        inner = {p: w for p, w in self.logs.items() if p and not p.startswith(_START)}
+        self.inner = dict.fromkeys((p[k:] for p in inner for k in range(1, len(p))), _NEVER) | inner
 
     @staticmethod
     def spelling(char: str) -> list[str]:
@@ -68,86 +67,67 @@ class Lattice:
 
     def score(self, word: str) -> float:
         """Natural log-probability of a word, all segmentations together."""
-        return self.forward(_START + word)[-1] + self.logs[""]
-
-    def forward(self, text: str, arcs: list[tuple[int, int, float, str]] | None = None) -> list[float]:
-        """Log-probability of reaching each place of the marked word; `arcs` takes each (from, to, log-probability, piece)."""
-        n, none = len(text), float("-inf")
-        reached: list[list[float]] = [[0.0], *([] for _ in text)]
-        alpha, get = [], self.steps[True].get
-        for i in range(n + 1):
-            ways = reached[i]
-            here = ways[0]
-            if len(ways) == 2:
-                low = ways[1]
-                if low > here:
-                    here, low = low, here
-                here += log1p(exp(low - here))
-            elif len(ways) > 2:
-                here = max(ways)
-                here += log(sum([exp(w - here) for w in ways]))
-            alpha.append(here)
-            if i < n and get(text[i], none) == none:
-                weight = sum(self.logs[p] for p in self.spelling(text[i]))
-                reached[i + 1].append(here + weight)
-                if arcs is not None:
-                    arcs.append((i, i + 1, weight, f" {text[i]}"))
-            for j in range(i + 1, n + 1):
-                piece = text[i:j]
-                weight = get(piece)
-                if weight is None:
-                    break
-                if weight != none:
-                    reached[j].append(here + weight)
-                    if arcs is not None:
-                        arcs.append((i, j, weight, piece))
-            if i == 0:
-                get = self.steps[False].get
-        return alpha
+        return next(self.scan([word]))
 
-    def expect(self, word: str, counts: dict[str, float]) -> None:
-        """Add to `counts` how often each piece is used in the word on average.
+    def scan(self, words: Iterable[str], counts: dict[str, float] | None = None) -> Iterator[float]:
+        """Natural log-probability of each word, all segmentations together.
 
+        A word goes on from the beginning it shares with the word before, so sorted words take the
+        least work. After the last word, `counts` has gained how often each piece is used on average.
         Characters outside the vocabulary are counted with a space before them; `spelling` gives their pieces.
         """
-        text = _START + word
-        n = len(text)
-        counts[""] += 1
-        if n > _SHORT:
-            arcs: list = []
-            alpha = self.forward(text, arcs)
-            beta = [float("-inf")] * n + [0.0]
-            for i, j, weight, piece in reversed(arcs):
-                counts[piece] += exp(alpha[i] + weight + beta[j] - alpha[-1])
-                a, b = beta[i], beta[j] + weight
-                if a < b:
-                    a, b = b, a
-                beta[i] = a + log(1.0 + exp(b - a))
-            return
-        # No path of a short word underflows, so plain products do.
-        ahead, behind, arcs = [1.0] + [0.0] * n, [0.0] * n + [1.0], []
-        get = self.plain[True].get
-        for i in range(n):
-            here = ahead[i]
-            if not get(text[i]):
-                weight = exp(sum(self.logs[p] for p in self.spelling(text[i])))
-                ahead[i + 1] += here * weight
-                arcs.append((i, i + 1, weight, f" {text[i]}"))
-            for j in range(i + 1, n + 1):
-                piece = text[i:j]
-                weight = get(piece)
-                if weight is None:
+        first, inner, longest = self.first.get, self.inner.get, self.longest
+        # For each place in the word: the log-probability of reaching it, that by each last piece,
+        # and how many words so far have a piece that ends there, on average.
+        last, reached, by_piece, passed = "", [0.0], [()], [0.0]
+
+        def count_back(place: int) -> None:
+            """Count the pieces that end after `place`, which no later word shares."""
+            while len(passed) > place + 1:
+                times, here, ways = passed.pop(), reached.pop(), by_piece.pop()
+                for way, start, piece in ways:
+                    n = times * exp(way - here) if len(ways) > 1 else times
+                    passed[start] += n
+                    counts[piece] += n
+
+        for word in words:
+            text, same = _START + word, 0
+            for a, b in zip(text, last):
+                if a != b:
                     break
-                if weight:
-                    ahead[j] += here * weight
-                    arcs.append((i, j, weight, piece))
-            if i == 0:
-                get = self.plain[False].get
-        scale = 1.0 / ahead[n]
-        for i, j, weight, piece in reversed(arcs):
-            through = weight * behind[j]
-            behind[i] += through
-            counts[piece] += ahead[i] * through * scale
+                same += 1
+            if counts is not None:
+                count_back(same)
+            del reached[same + 1 :]
+            for end in range(same + 1, len(text) + 1):
+                ways = []
+                for start in range(end - 1, 0, -1):
+                    piece = text[start:end]
+                    weight = inner(piece)
+                    if weight is None:
+                        break
+                    if weight != _NEVER:
+                        ways.append((reached[start] + weight, start, piece))
+                if end > 1 and not (ways and ways[0][1] == end - 1):
+                    char = text[end - 1]
+                    ways.append((reached[end - 1] + sum(self.logs[p] for p in self.spelling(char)), end - 1, f" {char}"))
+                if end <= longest and (weight := first(text[:end])) is not None:
+                    ways.append((weight, 0, text[:end]))
+                here = ways[0][0]
+                if len(ways) > 1:
+                    high = max(ways)[0]
+                    here = high + log(sum([exp(way - high) for way, _, _ in ways]))
+                reached.append(here)
+                if counts is not None:
+                    by_piece.append(ways)
+                    passed.append(0.0)
+            if counts is not None:
+                passed[-1] += 1.0
+                counts[""] += 1.0
+            last = text
+            yield reached[-1] + self.logs[""]
+        if counts is not None:
+            count_back(0)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -185,9 +165,8 @@ def fit_lattice(known: DataFrame, pieces: dict[str, float], rounds: int = 2) ->
 
         def expect(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             lattice, counts = shared.value, defaultdict(float)
-            for batch in batches:
-                for word in batch.column("word").to_pylist():
-                    lattice.expect(word, counts)
+            for _ in lattice.scan((word for batch in batches for word in batch.column("word").to_pylist()), counts):
+                pass
             for spelled in [p for p in counts if p not in lattice.logs]:
                 n = counts.pop(spelled)
                 for piece in lattice.spelling(spelled[1:]):
@@ -212,11 +191,10 @@ def _word_scores(words: DataFrame, lattice: Lattice, space: Workspace) -> tuple[
     shared = words.sparkSession.sparkContext.broadcast(lattice)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = shared.value.score
         for batch in batches:
             out = []
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                pieces = log(new) + spell(word)
+            for spelled, n in zip(shared.value.scan(batch.column("word").to_pylist()), batch.column("n").to_pylist()):
+                pieces = log(new) + spelled
                 whole = log((n - discount) / tokens) if n else float("-inf")
                 high, low = max(pieces, whole), min(pieces, whole)
                 out.append((high + log(1.0 + exp(low - high))) / log(10))
@@ -237,7 +215,8 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, space: W
     leaves only the end; repeated rows and null ids are scored like others.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    words = space.write(count_words(rows.withColumn("_learn", ~F.col("held_out"))), "words")
+    # Sorted, as neighbours in the alphabet share most of the work on their pieces.
+    words = space.write(count_words(rows.withColumn("_learn", ~F.col("held_out"))).sortWithinPartitions("word"), "words")
     known = words.where((F.col("n") > 0) & (F.col("word") != END))
     scored, tokens = _word_scores(words, fit_lattice(known, read_pieces(model_file)), space)
     top = scored.orderBy(F.col("n").desc(), "word").limit(common).collect()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from math import isclose
 
 import numpy as np
@@ -160,6 +161,19 @@ def test_lattice_sums_over_all_segmentations(spark, odd, none):
     assert score_documents(none, id_fold(1), vocabulary_file(), Workspace(spark)).count() == 0
 
 
+def test_lattice_shares_work_between_words():
+    lattice = Lattice({"▁a": -1.0, "▁ab": -2.0, "b": -1.0, "c": -1.5, "bc": -2.0})
+    words = ["ab", "abc", "abcb", "b", "bc", "日" * 300]  # the last needs bytes only, and has a tiny probability
+    together, counts = defaultdict(float), []
+    assert list(lattice.scan(words, together)) == [lattice.score(w) for w in words]
+    for w in words:
+        list(lattice.scan([w], alone := defaultdict(float)))
+        counts.append(alone)
+    assert all(isclose(n, sum(alone[piece] for alone in counts)) for piece, n in together.items())
+    ways = {k: np.exp(sum(lattice.logs[p] for p in k)) for k in [("▁a", "b"), ("▁ab",), ("▁", " 61", "b")]}
+    assert isclose(counts[0]["▁ab"], ways["▁ab",] / sum(ways.values()))
+
+
 def test_classifiers_learn_from_few_labels(spark, odd, none):
     # Made-up words stand for insults and for junk.
     random = np.random.default_rng(5)
