@@ -9,6 +9,9 @@ which makes retries after a failure idempotent.
 
 Two tables live side by side: the current station-day panel (with each row's version fields, so
 later deliveries can be compared with it) and the supervised forecast table derived from it.
+
+Records of a file without an issue time count as the oldest versions, and are kept in a log beside
+the tables. Once the manifest has an issue time for the file, the next merge lets them compete again.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ DAYS = "days"
 SUPERVISED = "supervised"
 VERSIONS = "versions"
 CLOSURES = "closures"
+UNDATED = "undated"
+DATED = "dated_since"
 
 
 def bucket_of(entity: str, buckets: int) -> F.Column:
@@ -73,9 +78,12 @@ class StationDayStore:
         return df.drop("gen")
 
     def _publish(self, table: str, rows: DataFrame, gen: int, touched: list[int]) -> None:
-        """Write the new contents of the touched buckets, then record them in the manifest."""
+        """Write the new contents of the touched buckets, then record them in the manifest.
+
+        Rows are gathered by bucket for few files; Spark splits large buckets over several tasks.
+        """
         target = self._data(table, gen)
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
         try:
             present = {r["bucket"] for r in self.spark.read.parquet(target).select("bucket").distinct().collect()}
         except AnalysisException:
@@ -104,16 +112,21 @@ class StationDayStore:
         For every touched bucket the stored versions and the new ones compete per (station, day)
         on the version order; then, if asked, the supervised rows of the stations that received
         records are recomputed from their merged days, and other stations' rows are copied, and
-        the version history is extended (`_append_history`).
+        the version history is extended (`_append_history`). `deliveries` is the manifest as it is
+        now: earlier records whose file has gained an issue time since take part as well.
         """
         spec = self.spec
-        typed = with_issue_time(daily_panel_records(records), deliveries)
-        fresh = typed.select(
-            bucket_of(spec.entity, self.buckets).alias("bucket"), spec.entity, spec.time,
-            *VERSION_ORDER, *spec.measures,
+        typed = daily_panel_records(records).withColumn("bucket", bucket_of(spec.entity, self.buckets))
+        arrived = with_issue_time(typed, deliveries).select(
+            "bucket", spec.entity, spec.time, *VERSION_ORDER, *spec.measures
         )
+        dated = self._dated_since(deliveries, gen)
+        fresh = arrived if dated is None else arrived.unionByName(dated.select(*arrived.columns))
         fresh = fresh.persist()
         try:
+            fresh.where(~F.col("_has_issued")).write.mode("overwrite").parquet(f"{self.root}/{UNDATED}/gen={gen}")
+            if dated is not None:
+                dated.select("file_id").distinct().write.mode("overwrite").parquet(f"{self.root}/{DATED}/gen={gen}")
             touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
             if not touched:
                 return
@@ -131,9 +144,7 @@ class StationDayStore:
                 new_versions = self._new_versions(fresh, gen, touched).persist()
                 merged = self._with_version_counts(merged, old, new_versions)
             try:
-                # The aggregation above reduces repeated versions on the map side; only its output
-                # is then gathered by bucket, so that each bucket is written as one file.
-                self._publish(DAYS, merged.repartition(len(touched), "bucket"), gen, touched)
+                self._publish(DAYS, merged, gen, touched)
                 if with_history:
                     self._append_history(new_versions, old, gen)
             finally:
@@ -144,14 +155,26 @@ class StationDayStore:
         finally:
             fresh.unpersist()
 
+    def _dated_since(self, deliveries: DataFrame, gen: int) -> DataFrame | None:
+        """Records merged before their file had an issue time, if it has one now; each returns once."""
+        undated = self._log(UNDATED, gen)
+        if undated is None:
+            return None
+        files = deliveries.where(F.col("issued").isNotNull()).select("file_id")
+        done = self._log(DATED, gen)
+        if done is not None:
+            files = files.join(done, "file_id", "left_anti")
+        return with_issue_time(undated.drop("gen", "issued", "_has_issued").join(files, "file_id", "left_semi"), deliveries)
+
     # --- version history ---------------------------------------------------------------------
-    def _log(self, name: str, before: int, buckets: list[int]) -> DataFrame | None:
-        """Rows an append-only log gained in generations below `before`, for some buckets."""
+    def _log(self, name: str, before: int, buckets: list[int] | None = None) -> DataFrame | None:
+        """Rows an append-only log gained in generations below `before`, for some buckets or all."""
         try:
             df = self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
-        return df.where((F.col("gen") < before) & F.col("bucket").isin(buckets))
+        df = df.where(F.col("gen") < before)
+        return df if buckets is None else df.where(F.col("bucket").isin(buckets))
 
     def _new_versions(self, fresh: DataFrame, gen: int, touched: list[int]) -> DataFrame:
         """Distinct versions of this merge not already in the history (a re-landed line counts once)."""
@@ -180,7 +203,8 @@ class StationDayStore:
         version that was current: its validity ends at the first new version's issue time.
 
         Deliveries arrive in version order (issue time, then file, then line), so new versions
-        follow all stored ones; closed versions are never rewritten.
+        follow all stored ones; closed versions are never rewritten. A version keeps its number if
+        its file gains an issue time later.
         """
         spec = self.spec
         keys = ["bucket", spec.entity, spec.time]
@@ -231,11 +255,10 @@ class StationDayStore:
         affected = fresh.select(spec.entity).distinct()
         days = self.read(DAYS, before=gen + 1, buckets=touched)
         panel = days.join(affected, spec.entity, "left_semi").select("bucket", *spec.panel_columns)
-        panel = panel.repartition(len(touched), "bucket")
         recomputed = lagged_from_panel(panel, spec, coarser=("bucket",))
         old = self.read(SUPERVISED, before=gen, buckets=touched)
         if old is not None:
             kept = old.join(affected, spec.entity, "left_anti").select(*recomputed.columns)
-            recomputed = recomputed.unionByName(kept).repartition(len(touched), "bucket")
+            recomputed = recomputed.unionByName(kept)
         self._publish(SUPERVISED, recomputed, gen, touched)
 

@@ -42,3 +42,16 @@ def test_merges_are_idempotent_and_local(spark, small_dir):
     days = store.current_days()
     current = jobs._current(spark, small_dir)
     assert _rows(days, current.columns) == _rows(current, current.columns)
+
+
+def test_files_listed_after_their_records_still_win(spark, small_dir):
+    records = tables.day_records(spark, small_dir)
+    manifest = tables.deliveries(spark, small_dir)
+    store = StationDayStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"), buckets=4)
+    store.merge(records, manifest.where("kind = 'history'"), gen=0, with_supervised=False)
+    current = jobs._current(spark, small_dir)
+    expected = _rows(current, current.columns)
+    assert _rows(store.current_days(), current.columns) != expected
+    store.merge(records.limit(0), manifest, gen=1, with_supervised=False)
+    assert _rows(store.current_days(), current.columns) == expected
+    assert store._dated_since(manifest, gen=2).isEmpty()
