@@ -40,8 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--classes", dest="k", type=int, help="number of classes of the target")
     parser.add_argument("--supervised", help="supervised table written earlier, for jobs that train")
     parser.add_argument("--model", dest="model_path", help="saved model, for jobs that score")
+    parser.add_argument("--store", help="folder of the station-day table to merge into, for station_day_upsert")
     args = parser.parse_args(argv)
-    options = {name: getattr(args, name) for name in ("k", "supervised", "model_path") if getattr(args, name) is not None}
+    options = {name: getattr(args, name) for name in ("k", "supervised", "model_path", "store") if getattr(args, name) is not None}
     unknown = set(options) - set(inspect.signature(known[args.job]).parameters)
     if unknown:
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")

@@ -41,6 +41,20 @@ def lagged_from_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, coarser:
     return forecast_projection(drop_incomplete(station_lag(panel, spec, coarser), spec), spec, coarser)
 
 
+def with_trailing_means(panel: DataFrame, spans: tuple[int, ...] = (3, 7), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The supervised table with the mean of each measure over the calendar days up to the lagged day.
+
+    `LagMean3<m>` covers three days, the lagged day included. Days without a value are left out, and
+    rows too incomplete for the supervised table still count. All windows share one shuffle and sort.
+    """
+    days = Window.partitionBy(spec.entity).orderBy(F.unix_date(spec.time))
+    means = {f"Mean{n}{m}": F.avg(m).over(days.rangeBetween(1 - n, 0)) for n in spans for m in spec.measures}
+    so_far = panel.select(*spec.panel_columns, *[mean.alias(name) for name, mean in means.items()])
+    lags = [F.lag(c).over(days).alias(spec.lag_name(c)) for c in (spec.time, *spec.measures, *means)]
+    complete = drop_incomplete(so_far.select(*spec.panel_columns, *lags), spec)
+    return complete.select(*spec.forecast_columns, *[spec.lag_name(name) for name in means])
+
+
 def preview(supervised: DataFrame, n: int = 10, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The first `n` supervised rows by entity (as text) then time; a top-k, not a full sort."""
     return supervised.orderBy(F.col(spec.entity).cast("string"), spec.time).limit(n)

@@ -63,9 +63,19 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- versions ----------------------------------------------------------------------------------
 
-def station_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current station-day table, written to the run folder and read back."""
-    return ForecastJob(spark, data_dir).current
+def station_day_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The current station-day table, written to the run folder and read back.
+
+    `store` names a folder that keeps the table between runs: the deliveries are merged into it,
+    and merging the same ones again changes nothing. One run at a time may write to it.
+    """
+    if store is None:
+        return ForecastJob(spark, data_dir).current
+    from stationcast.streaming.station_store import StationDayStore
+
+    kept = StationDayStore(spark, store)
+    kept.merge(_records(spark, data_dir), tables.deliveries(spark, data_dir), kept.next_generation(), with_supervised=False)
+    return kept.current_days()
 
 
 def panel_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -112,6 +122,12 @@ def lagged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return ForecastJob(spark, data_dir).supervised
 
 
+def rolling_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supervised table with 3- and 7-day trailing means, written to the run folder for training jobs."""
+    job = ForecastJob(spark, data_dir)
+    return job.ws.write(panel.with_trailing_means(job.current), "rolling_features")
+
+
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.preview(_supervised(spark, data_dir))
 

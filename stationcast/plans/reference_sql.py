@@ -234,6 +234,14 @@ COMPLETE_LAGGED_ROWS = f"WITH {_LAGGED_CTE} SELECT * FROM complete"
 
 SUPERVISED_TABLE = f"WITH {_LAGGED_CTE} SELECT * FROM supervised"
 
+_TRAILING_MEANS = ", ".join(
+    f"avg(c.{m}) FILTER (WHERE c.Date > s.LagDate - {n}) AS LagMean{n}{m}" for n in (3, 7) for m in MEASURES
+)
+SUPERVISED_WITH_TRAILING_MEANS = f"""WITH {_LAGGED_CTE}
+SELECT s.*, {_TRAILING_MEANS}
+FROM supervised s JOIN cur c ON c.STN = s.STN AND c.Date BETWEEN s.LagDate - 6 AND s.LagDate
+GROUP BY ALL"""
+
 SUPERVISED_PREVIEW = f"WITH {_LAGGED_CTE} SELECT * FROM supervised ORDER BY STN, Date LIMIT 10"
 
 LAG_GAPS = f"""WITH {_LAGGED_CTE}

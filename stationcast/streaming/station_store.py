@@ -65,6 +65,14 @@ class StationDayStore:
         latest = m.groupBy("bucket").agg(F.max_by(F.struct("gen", "present"), "gen").alias("_l"))
         return {r["bucket"]: (r["_l"]["gen"] if r["_l"]["present"] else None) for r in latest.collect()}
 
+    def next_generation(self) -> int:
+        """The number after the last finished merge, for callers that do not count merges themselves."""
+        try:
+            last = self.spark.read.parquet(self._manifest(DAYS)).agg(F.max("gen")).first()[0]
+        except AnalysisException:
+            return 0
+        return last + 1
+
     def read(self, table: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
         """Current rows of `table`, optionally limited to some buckets; None when empty."""
         gens = self.generations(table, before)

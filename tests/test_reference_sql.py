@@ -25,6 +25,7 @@ CASES = [
     (jobs.drop_incomplete, R.COMPLETE_LAGGED_ROWS),
     (jobs.forecast_projection, R.SUPERVISED_TABLE),
     (jobs.lagged_dataset, R.SUPERVISED_TABLE),
+    (jobs.rolling_feature_dataset, R.SUPERVISED_WITH_TRAILING_MEANS),
     (jobs.lag_gap_report, R.LAG_GAPS),
     (jobs.train_test_split, R.TRAIN_TEST_ROWS),
     (jobs.quantile_cuts, R.EXACT_QUANTILE_CUTS),

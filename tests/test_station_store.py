@@ -55,3 +55,10 @@ def test_files_listed_after_their_records_still_win(spark, small_dir):
     store.merge(records.limit(0), manifest, gen=1, with_supervised=False)
     assert _rows(store.current_days(), current.columns) == expected
     assert store._dated_since(manifest, gen=2).isEmpty()
+
+
+def test_upsert_into_a_kept_table(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    current = jobs._current(spark, small_dir)
+    for _ in range(2):
+        assert _rows(jobs.station_day_upsert(spark, small_dir, store), current.columns) == _rows(current, current.columns)
