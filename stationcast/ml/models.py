@@ -146,21 +146,26 @@ def fit_forecaster(train_rows: DataFrame, s: ModelSettings, spec: PanelSpec = DE
     check_settings(s)
     rows = stable_layout(train_rows, partitions, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        prep = label_feature_pipeline(s, spec).fit(rows)
-        labelled = prep.transform(rows)
-        counts = class_counts_of(labelled, spec)
-        if len(counts) < 2:
-            raise SingleClassError(
-                f"training labels hold {len(counts)} class(es) {sorted(counts)}; at least two are needed"
-            )
-        if s.kind == "boosted_trees" and sorted(counts) != [0.0, 1.0]:
-            raise SingleClassError(f"boosted trees need classes 0 and 1, got {sorted(counts)}")
-        n_classes = s.k if s.label_rule == "quantile" else 2
-        warn_of_empty_classes([float(c) for c in range(n_classes) if float(c) not in counts])
-        model = classifier(s, spec).fit(labelled)
+        return fit_laid_out(rows, s, spec)
     finally:
         rows.unpersist()
-    return PipelineModel(stages=[*prep.stages, model])
+
+
+def fit_laid_out(rows: DataFrame, s: ModelSettings, spec: PanelSpec = DEFAULT_SPEC) -> PipelineModel:
+    """As `fit_forecaster`, on cached rows in a `stable_layout`, which several fits can share."""
+    check_settings(s)
+    prep = label_feature_pipeline(s, spec).fit(rows)
+    labelled = prep.transform(rows)
+    counts = class_counts_of(labelled, spec)
+    if len(counts) < 2:
+        raise SingleClassError(
+            f"training labels hold {len(counts)} class(es) {sorted(counts)}; at least two are needed"
+        )
+    if s.kind == "boosted_trees" and sorted(counts) != [0.0, 1.0]:
+        raise SingleClassError(f"boosted trees need classes 0 and 1, got {sorted(counts)}")
+    n_classes = s.k if s.label_rule == "quantile" else 2
+    warn_of_empty_classes([float(c) for c in range(n_classes) if float(c) not in counts])
+    return PipelineModel(stages=[*prep.stages, classifier(s, spec).fit(labelled)])
 
 
 def score(model: PipelineModel, rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, keep: list[str] | None = None) -> DataFrame:

@@ -44,6 +44,7 @@ class ForecastJob:
         self._current: DataFrame | None = None
         self._supervised: DataFrame | None = spark.read.parquet(supervised) if supervised else None
         self._split: DataFrame | None = None
+        self._training_layout: DataFrame | None = None
 
     # --- sources -----------------------------------------------------------------------------
     @cached_property
@@ -93,6 +94,14 @@ class ForecastJob:
     def train(self) -> DataFrame:
         return self.split.where(F.col("split") == "train")
 
+    @property
+    def training_layout(self) -> DataFrame:
+        """Training rows as the learners need them, shuffled and cached once for all models of the run."""
+        with self._lock:
+            if self._training_layout is None:
+                self._training_layout = self.keep(models.stable_layout(self.train, None, self.spec))
+            return self._training_layout
+
     def keep(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(df)
@@ -114,7 +123,10 @@ class ForecastJob:
     def fit(self, s: ModelSettings, name: str, train: DataFrame | None = None):
         """Fit and save a forecaster; returns (model, saved path)."""
         models.check_settings(s)  # before any table is built
-        model = models.fit_forecaster(self.train if train is None else train, s, self.spec)
+        if train is None:
+            model = models.fit_laid_out(self.training_layout, s, self.spec)
+        else:
+            model = models.fit_forecaster(train, s, self.spec)
         path = models.save(model, self.ws.path("models", name))
         return model, path
 
@@ -145,9 +157,9 @@ def model_report(job: ForecastJob, s: ModelSettings, name: str) -> DataFrame:
     return job.ws.write(report, f"{name}_metrics")
 
 
-def comparison_report(job: ForecastJob) -> DataFrame:
-    """Tree, forest and boosted trees on one split, plus persistence through the tree's labeller,
-    evaluated together in one aggregation grouped by model and split."""
+def compared_forecasts(job: ForecastJob) -> DataFrame:
+    """(`model`, `split`, label, `prediction`) of every row by tree, forest and boosted trees fitted on
+    one split, plus persistence through the tree's labeller."""
     # The three fits are independent: submit them together so their jobs share the cluster.
     with ThreadPoolExecutor(max_workers=len(models.KINDS)) as pool:
         fitted = list(pool.map(lambda kind: job.fit(default_settings(kind), kind)[0], models.KINDS))
@@ -163,10 +175,21 @@ def comparison_report(job: ForecastJob) -> DataFrame:
     union = scored[0].select(*cols)
     for df in scored[1:] + [persist]:
         union = union.unionByName(df.select(*cols))
-    m = metrics.metrics_by_group(union, job.spec.label, "prediction", ["model", "split"])
+    return union
+
+
+def comparison_report(job: ForecastJob) -> DataFrame:
+    """Metrics of all models, evaluated together in one aggregation grouped by model and split."""
+    m = metrics.metrics_by_group(compared_forecasts(job), job.spec.label, "prediction", ["model", "split"])
     return job.ws.write(m.select("model", "split", *metrics.METRIC_COLUMNS), "comparison_metrics")
 
 
+def confusion_report(job: ForecastJob) -> DataFrame:
+    """How many rows of each actual class every model puts in each class."""
+    counts = compared_forecasts(job).groupBy("model", "split", job.spec.label, "prediction").agg(F.count("*").alias("n"))
+    return job.ws.write(counts, "severity_confusion")
+
+
 def tuning_report(job: ForecastJob, kind: str, parallelism: int = 8, k: int = 3) -> DataFrame:
     """Grid search on training rows only; write the leaderboard, the winner's importances,
     parameters and node table; save the winner; return its train and test metrics."""

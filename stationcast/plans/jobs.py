@@ -332,6 +332,12 @@ def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return forecasting.comparison_report(job)
 
 
+def severity_confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted classes of every model: which severities are missed or falsely forecast."""
+    with ForecastJob(spark, data_dir) as job:
+        return forecasting.confusion_report(job)
+
+
 def out_of_time_report(spark: SparkSession, data_dir: str, cut_date: str = OUT_OF_TIME_CUT) -> DataFrame:
     with ForecastJob(spark, data_dir) as job:
         return forecasting.out_of_time_report(job, cut_date)

@@ -45,6 +45,11 @@ def test_dry_wet_and_comparison_reports(spark, small_dir):
     _check_metrics(comparison)
     tree = {r.split: r.accuracy for r in jobs.decision_tree_report(spark, small_dir).collect()}
     assert {r.split: r.accuracy for r in comparison if r.model == "decision_tree"} == pytest.approx(tree)
+    counts = jobs.severity_confusion_report(spark, small_dir).collect()
+    for r in comparison:
+        mine = [c for c in counts if (c.model, c.split) == (r.model, r.split)]
+        right = sum(c.n for c in mine if c.WetDry == c.prediction)
+        assert right / sum(c.n for c in mine) == pytest.approx(r.accuracy)
 
 
 def test_best_model_params_carry_the_winner(spark, small_dir):
