@@ -2,7 +2,8 @@
 
 Natural text is full of common words, while menus, lists and labels have few, so signatures
 anchored on them describe what a page says rather than how it is laid out. A signature is a common
-word with the next two content words. Documents are compared by the Jaccard likeness of their
+word with the next two content words. Where common words are missing, as in tables, keyword lists
+and other languages, every three content words in a row are one. Documents are compared by the Jaccard likeness of their
 signature sets; as it cannot exceed the ratio of the sets' sizes, sets whose sizes differ too much
 are never intersected.
 """
@@ -25,6 +26,8 @@ ANCHORS = frozenset(
     "au avec ce dans de des du elle en est et il la le les par pas pour que qui sur un une "  # French
     "como con de del el en es la las lo los no para por que se su un una y".split()  # Spanish
 )
+# More content words in a row than this are a stretch without anchors.
+STRETCH = 8
 SKETCH = 16
 _tokens = re.compile(r"\w+").findall
 
@@ -32,18 +35,30 @@ _tokens = re.compile(r"\w+").findall
 def signatures(text: str | None) -> frozenset[int]:
     """Hashes of a text's signatures; the words before the first anchor hang on the text's start.
 
-    A text without content words has one signature, all of it; an empty one has none.
+    A text without anchors, and each stretch of more than `STRETCH` words without one, also has a
+    signature for every three words in a row. A text without content words has one signature, all
+    of it; an empty one has none.
     """
     if not text:
         return frozenset()
     found, digest = _tokens(text.lower()), xxhash.xxh3_64_intdigest
     out, following, after = set(), "", ""
-    for word in reversed(found):
+    # Where the anchors are, last one first, between the text's end and its start.
+    anchors = [len(found)]
+    for at in range(len(found) - 1, -1, -1):
+        word = found[at]
         if word not in ANCHORS:
             following, after = word, following
-        elif following:
+            continue
+        anchors.append(at)
+        if following:
             out.add(digest(f"{word} {following} {after}"))
     out.add(digest(f" {following} {after}" if following else text))
+    anchors.append(-1)
+    for end, start in zip(anchors, anchors[1:]):
+        if end - start - 1 > STRETCH or len(anchors) == 2:
+            run = found[start + 1 : end]
+            out.update(digest(" ".join(chain)) for chain in zip(run, run[1:], run[2:]))
     return frozenset(out)
 
 

@@ -150,6 +150,19 @@ def test_neighbours_and_signatures(spark, odd, none):
     assert compare_neighbours(odd, 4).count() == odd.count() and compare_neighbours(none, 4).count() == 0
 
 
+def test_signatures_cover_text_without_common_words():
+    # Made-up keyword lists.
+    listed, other = ([f"{kind}{k}" for k in range(300)] for kind in ("bolt", "lamp"))
+    same_start = listed[:2] + other
+    edited = listed[:200] + other[:100]
+    assert 0.45 < likeness(signatures(" ".join(listed)), signatures(" ".join(edited))) < 0.55
+    assert likeness(signatures(" ".join(listed)), signatures(" ".join(same_start))) < 0.01
+    assert signatures("red green blue") != signatures("red green grey")
+    # The same lists as a long stretch between common words.
+    framed = [signatures(f"{PASSAGE} {' '.join(run)} {PASSAGE}") for run in (listed, edited, same_start)]
+    assert 0.45 < likeness(framed[0], framed[1]) < 0.6 and likeness(framed[0], framed[2]) < 0.05
+
+
 def test_lattice_sums_over_all_segmentations(spark, odd, none):
     lattice = Lattice({"▁a": -1.0, "▁ab": -2.0, "b": -1.0, "c": -1.5, "bc": -2.0})
     p = {k: np.exp(v) for k, v in lattice.logs.items()}
