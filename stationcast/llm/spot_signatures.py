@@ -6,19 +6,28 @@ word with the next two content words. Where common words are missing, as in tabl
 and other languages, every three content words in a row are one. Documents are compared by the Jaccard likeness of their
 signature sets; as it cannot exceed the ratio of the sets' sizes, sets whose sizes differ too much
 are never intersected.
+
+Near copies anywhere in a corpus are found by joining sets on shared signatures. With each set's
+signatures in order of rarity, two sets that are alike share one of their first few, so only those
+are joined, between sets of fitting sizes.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationcast.llm.batches import add_columns
+from stationcast.llm.components import connected_components
+from stationcast.sources.workspace import Workspace
+
 # Common words that anchor signatures, by language.
 ANCHORS = frozenset(
     "a an and are as at be by for from in is it of on that the this to was with "  # English
@@ -72,7 +81,7 @@ def likeness(a: frozenset[int], b: frozenset[int], at_least: float = 0.0) -> flo
     small, large = sorted((len(a), len(b)))
     if not large:
         return 1.0
-    if small < at_least * large or not small:
+    if small / large < at_least or not small:
         return 0.0
     both = len(a & b)
     return both / (small + large - both)
@@ -133,3 +142,90 @@ def compare_neighbours(docs: DataFrame, zones: int) -> DataFrame:
 _RESULT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 )
+
+
+def _with_sets(docs: DataFrame) -> DataFrame:
+    """`docs` without `text`, with its sorted `_signatures` and a hash of them all, `_set`."""
+
+    def make() -> Callable[[str | None], tuple[int, list[int]]]:
+        def describe(text: str | None) -> tuple[int, list[int]]:
+            found = np.array(sorted(signatures(text)), np.uint64).view(np.int64)
+            return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)), found.tolist()
+
+        return describe
+
+    return add_columns(docs, "text", make, "_set bigint, _signatures array<bigint>", keep_source=False)
+
+
+def _rare_signatures(sets: DataFrame, at_least: float) -> DataFrame:
+    """The rarest signatures of each set, with their `place` in its order of rarity.
+
+    Sets that share none of these share too few for a likeness of `at_least`.
+    """
+    each = sets.select("_set", F.size("_signatures").alias("size"), F.explode("_signatures").alias("signature"))
+    spread = each.groupBy("signature").agg(F.count(F.lit(1)).alias("n_sets"))
+    place = F.row_number().over(Window.partitionBy("_set").orderBy("n_sets", "signature"))
+    placed = each.join(spread, "signature").withColumn("place", place)
+    return placed.where((F.col("size") - F.col("place") + 1) / F.col("size") >= at_least).where("n_sets > 1").drop("n_sets")
+
+
+def _may_be_alike(a: str, b: str, at_least: float) -> Column:
+    """Whether sets whose first common signature has these sizes and places can reach `at_least`."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    most = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place")) + 1
+    return most / (size_a + size_b - most) >= at_least
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
+    """The `pairs` (`a`, `b`) of sets with a likeness of `at_least`."""
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("_of_a"), batch.column("_of_b"))
+            kept = [likeness(frozenset(x.as_py()), frozenset(y.as_py()), at_least) >= at_least for x, y in both]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("_set").alias(side), F.col("_signatures").alias(f"_of_{side}")), side)
+    return pairs.select("a", "b", "_of_a", "_of_b").mapInArrow(check, "a bigint, b bigint")
+
+
+def near_copies(docs: DataFrame, space: Workspace, at_least: float = 0.8) -> DataFrame:
+    """`docs` without `text`, with `copy_class`, the smallest `doc_id` of a document's near copies.
+
+    Texts are linked when their signature sets have a likeness of `at_least` (above 0), and classes
+    follow chains of links. No such pair is missed. Missing and empty texts form one class, repeated
+    rows are all returned, and null ids are ignored in `copy_class` (null if a class has no other).
+
+    Sets are first compared with one set for each signature they share. That joins most members of
+    a large class, and only sets that are still apart are then compared in pairs.
+    """
+    marked = space.write(_with_sets(docs.drop("copy_class")), "signatures")
+    sets = space.write(marked.groupBy("_set").agg(F.first("_signatures").alias("_signatures")), "signature-sets")
+    rare = space.write(_rare_signatures(sets, at_least), "rare-signatures")
+
+    one = F.min(F.struct(F.xxhash64("_set", "signature").alias("by"), "_set", "size", "place")).alias("one")
+    ones = rare.groupBy("signature").agg(one).select("signature", "one.*")
+    met = rare.alias("x").join(ones.alias("y"), "signature").where(_may_be_alike("x", "y", at_least))
+    met = met.where("x._set != y._set").select(F.col("x._set").alias("a"), F.col("y._set").alias("b"))
+    links = space.write(_alike(met, sets, at_least), "first-links")
+
+    roots = connected_components(links, space, "first-groups").withColumnRenamed("node", "_set")
+    rooted = rare.join(roots, "_set", "left").withColumn("root", F.coalesce("root", "_set"))
+    kind = ["signature", "size", "place"]
+    groups = space.write(rooted.groupBy(*kind, "root").agg(F.collect_list("_set").alias("members")), "apart")
+    kinds = groups.select(*kind).distinct()
+    fits = kinds.alias("x").join(kinds.alias("y"), "signature").where(_may_be_alike("x", "y", at_least))
+    fits = fits.where("(x.size, x.place) <= (y.size, y.place)")
+    fits = fits.select("signature", "x.size", "x.place", F.col("y.size").alias("size_b"), F.col("y.place").alias("place_b"))
+    others = groups.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("size", "place", "root", "members")])
+    apart = fits.join(groups, kind).join(others, ["signature", "size_b", "place_b"]).where("root != root_b")
+    apart = apart.select(F.explode("members").alias("a"), "members_b").select("a", F.explode("members_b").alias("b"))
+    links = links.unionByName(_alike(apart, sets, at_least))
+
+    roots = connected_components(links, space, "groups").withColumnRenamed("node", "_set")
+    first = marked.groupBy("_set").agg(F.min("doc_id").alias("_first")).join(roots, "_set", "left")
+    first = first.withColumn("root", F.coalesce("root", "_set"))
+    named = first.join(first.groupBy("root").agg(F.min("_first").alias("copy_class")), "root")
+    return marked.drop("_signatures").join(named.select("_set", "copy_class"), "_set").drop("_set")

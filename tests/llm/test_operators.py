@@ -18,7 +18,7 @@ from stationcast.llm.pii import pseudonymize
 from stationcast.llm.quality import score_quality
 from stationcast.llm.queries import id_fold
 from stationcast.llm.simhash import keep_one_per_group, link_close, near_duplicate_groups, simhash
-from stationcast.llm.spot_signatures import compare_neighbours, likeness, signatures
+from stationcast.llm.spot_signatures import compare_neighbours, likeness, near_copies, signatures
 from stationcast.llm.suffix_dedup import remove_repeats, suffix_array
 from stationcast.llm.toxicity import score_toxicity
 from stationcast.llm.url_filter import judge_urls
@@ -163,6 +163,29 @@ def test_signatures_cover_text_without_common_words():
     assert 0.45 < likeness(framed[0], framed[1]) < 0.6 and likeness(framed[0], framed[2]) < 0.05
 
 
+def test_near_copies_anywhere_are_found(spark, odd, none):
+    random, texts = np.random.default_rng(5), []
+    # Made-up texts: copies with some words changed, and pages that share a long frame.
+    for k in range(240):
+        found = LONG.split()[k % 12 * 40 :][: 40 + k % 12 * 10] if k % 3 else PASSAGE.split() * 2 + [f"page{k}", "of", f"item{k}"]
+        for at in random.integers(0, len(found), k % 7):
+            found[at] = f"new{random.integers(9)}"
+        texts.append(" ".join(found))
+    sets, expected, changed = [signatures(t) for t in texts], list(range(len(texts))), True
+    close = [(i, j) for i in range(len(sets)) for j in range(i) if likeness(sets[i], sets[j]) >= 0.8]
+    while changed:
+        changed = False
+        for i, j in close:
+            low = min(expected[i], expected[j])
+            changed |= expected[i] != expected[j]
+            expected[i] = expected[j] = low
+    got = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), Workspace(spark)).collect()
+    assert 12 < len(set(expected)) < 200 and {r["doc_id"]: r["copy_class"] for r in got} == dict(enumerate(expected))
+    classes = near_copies(odd, Workspace(spark)).toPandas()
+    assert len(classes) == odd.count() and set(classes[classes["doc_id"].isin([2, 3])]["copy_class"]) == {2}
+    assert near_copies(none, Workspace(spark)).count() == 0
+
+
 def test_lattice_sums_over_all_segmentations(spark, odd, none):
     lattice = Lattice({"▁a": -1.0, "▁ab": -2.0, "b": -1.0, "c": -1.5, "bc": -2.0})
     p = {k: np.exp(v) for k, v in lattice.logs.items()}
