@@ -71,9 +71,20 @@ def signatures(text: str | None) -> frozenset[int]:
     return frozenset(out)
 
 
+def _in_order(found: frozenset[int]) -> tuple[np.ndarray, int]:
+    """The hashes in ascending order, and one hash of them all."""
+    hashes = np.array(sorted(found), np.uint64)
+    return hashes, xxhash.xxh3_64_intdigest(hashes.tobytes())
+
+
 def sketch(found: frozenset[int]) -> str:
-    """A fingerprint in text form: the number of signatures and the smallest of their hashes."""
-    return "-".join([f"{len(found):x}", *[f"{h:016x}" for h in sorted(found)[:SKETCH]]])
+    """A fingerprint in text form: the number of signatures, a hash of them all and the smallest of their hashes.
+
+    Equal fingerprints mean equal sets. The other signatures are left out, so the likeness of two
+    larger sets can only be estimated from their fingerprints.
+    """
+    hashes, whole = _in_order(found)
+    return "-".join([f"{len(found):x}", f"{whole:016x}", *[f"{h:016x}" for h in hashes[:SKETCH].tolist()]])
 
 
 def likeness(a: frozenset[int], b: frozenset[int], at_least: float = 0.0) -> float:
@@ -149,8 +160,8 @@ def _with_sets(docs: DataFrame) -> DataFrame:
 
     def make() -> Callable[[str | None], tuple[int, list[int]]]:
         def describe(text: str | None) -> tuple[int, list[int]]:
-            found = np.array(sorted(signatures(text)), np.uint64).view(np.int64)
-            return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)), found.tolist()
+            hashes, whole = _in_order(signatures(text))
+            return int(np.uint64(whole).view(np.int64)), hashes.view(np.int64).tolist()
 
         return describe
 

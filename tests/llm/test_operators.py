@@ -18,7 +18,7 @@ from stationcast.llm.pii import pseudonymize
 from stationcast.llm.quality import score_quality
 from stationcast.llm.queries import id_fold
 from stationcast.llm.simhash import keep_one_per_group, link_close, near_duplicate_groups, simhash
-from stationcast.llm.spot_signatures import compare_neighbours, likeness, near_copies, signatures
+from stationcast.llm.spot_signatures import compare_neighbours, likeness, near_copies, signatures, sketch
 from stationcast.llm.suffix_dedup import remove_repeats, suffix_array
 from stationcast.llm.toxicity import score_toxicity
 from stationcast.llm.url_filter import judge_urls
@@ -163,6 +163,11 @@ def test_signatures_cover_text_without_common_words():
     assert 0.45 < likeness(framed[0], framed[1]) < 0.6 and likeness(framed[0], framed[2]) < 0.05
 
 
+def test_fingerprints_tell_sets_apart():
+    found = frozenset(range(1, 101))
+    assert sketch(found) == sketch(frozenset(sorted(found, reverse=True))) != sketch(found - {100} | {101})
+
+
 def test_near_copies_anywhere_are_found(spark, odd, none):
     random, texts = np.random.default_rng(5), []
     # Made-up texts: copies with some words changed, and pages that share a long frame.
