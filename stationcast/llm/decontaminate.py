@@ -6,14 +6,15 @@ An item counts as leaked when its tiles cover `coverage` of its words, in whatev
 document has them, so passages with swapped sentences are caught too.
 
 Shared runs are found by Karp-Rabin hashes that roll over word numbers and are then compared word
-by word. The benchmark is held in memory in blocks of bounded size, with one pass over the
-documents for each block.
+by word. The benchmark is held in memory one block of bounded size at a time, with one pass over
+the documents for each block, whose finds are written before the next.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import add_columns
+from stationcast.sources.workspace import Workspace
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _tokens = re.compile(r"\w+").findall
@@ -127,18 +129,30 @@ def with_leaks(
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
     blocks = max(1, ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
     found = "array<struct<item_id: bigint, coverage: double, tiles: int>>"
-    out = docs.drop("leaks")
-    for k in range(blocks):
+    docs = docs.drop("leaks")
+
+    def search(rows: DataFrame, k: int, keep: bool) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text")
         shared = docs.sparkSession.sparkContext.broadcast(BenchmarkBlock([tuple(r) for r in block.collect()], min_match, coverage))
 
-        def make(shared=shared):
+        def make():
             leaks = shared.value.leaks
             return lambda text: ([dict(zip(("item_id", "coverage", "tiles"), x)) for x in leaks(text)],)
 
-        out = add_columns(out, "text", make, f"_leaks_{k} {found}", keep_text or k < blocks - 1)
-    names = [f"_leaks_{k}" for k in range(blocks)]
-    return out.withColumn("leaks", F.concat(*names)).drop(*names)
+        return add_columns(rows, "text", make, f"leaks {found}", keep)
+
+    if blocks == 1:
+        return search(docs, 0, keep_text)
+    space, key, parts = Workspace(docs.sparkSession, name="leaks"), F.sha2("text", 256).alias("_text"), []
+    for k in range(blocks):
+        leaky = search(docs.select("text", key), k, False).where(F.size("leaks") > 0).dropDuplicates(["_text"])
+        parts.append(space.write(leaky.withColumn("_block", F.lit(k)), f"block-{k}"))
+    every = reduce(DataFrame.unionByName, parts).groupBy("_text")
+    every = every.agg(F.sort_array(F.collect_list(F.struct("_block", "leaks"))).alias("_found"))
+    every = every.select("_text", F.flatten("_found.leaks").alias("leaks"))
+    out = docs.withColumn("_text", key).join(every, "_text", "left").drop("_text")
+    out = out.withColumn("leaks", F.coalesce("leaks", F.array().cast(found)))
+    return out if keep_text else out.drop("text")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

@@ -120,6 +120,14 @@ def test_reordered_benchmark_passages_are_found(spark, odd, none):
     assert decontaminate(odd, items.limit(0)).count() == odd.count() and decontaminate(none, items).count() == 0
 
 
+def test_benchmark_blocks_are_searched_one_at_a_time(spark, odd):
+    items = spark.createDataFrame([(k, f"{PASSAGE} {k}") for k in range(6)], "item_id long, text string")
+    split, whole = with_leaks(odd, items, block_chars=250), with_leaks(odd, items)
+    assert split._jdf.queryExecution().analyzed().toString().count("MapInArrow") <= 1 and split.columns == whole.columns
+    found = [sorted((str(r["doc_id"]), sorted(x["item_id"] for x in r["leaks"])) for r in df.collect()) for df in (split, whole)]
+    assert found[0] == found[1] and any(ids == list(range(6)) for _, ids in found[0])
+
+
 def test_suffix_arrays_and_removed_passages(spark, odd, none):
     random = np.random.default_rng(1)
     for k in range(60):
