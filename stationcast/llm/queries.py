@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.decontaminate import with_leaks
+from stationcast.llm.language_id import identify_languages, learn_languages
 from stationcast.llm.lattice_lm import score_documents, vocabulary_file
 from stationcast.llm.mixing import mix_sources, with_sizes
 from stationcast.llm.pii import pseudonymize
@@ -19,6 +20,7 @@ from stationcast.llm.suffix_dedup import remove_repeats
 from stationcast.llm.text import table
 from stationcast.llm.toxicity import score_toxicity
 from stationcast.llm.url_filter import judge_urls
+from stationcast.llm.vector_codes import codebooks_digest, encode_vectors, with_label_error
 from stationcast.sources.workspace import Workspace
 
 # Rules for crawled pages: host, path prefix, verdict.
@@ -106,3 +108,19 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 100 bytes that occur earlier are removed."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs, Workspace(spark, name="passages"), length=100).drop("kept")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, what it loses, and a digest of the codebooks to decode it with."""
+    space = Workspace(spark, name="codes")
+    encoded, codebooks = encode_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"), space)
+    rows = with_label_error(encoded, space).withColumn("codebooks_sha256", F.lit(codebooks_digest(codebooks)))
+    return rows.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    trees = learn_languages(docs.where(~id_fold(0)))
+    guessed = identify_languages(docs.select("doc_id", "text", id_fold(0).alias("held_out")), trees)
+    return guessed.select("doc_id", "held_out", "lang_pred", "score")
