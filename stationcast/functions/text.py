@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 
 # \z, unlike $, does not match before a final line separator.
-# A number: ASCII digits with an optional leading sign and an optional decimal fraction.
-NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+# A number: ASCII digits with an optional leading sign and an optional decimal fraction, between white
+# space. The cast to a double skips that white space too, so measures need no trimming of their own.
+_BLANK = r"[ \t\n\r\x0b\x0c]*"
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+NUMBER_PATTERN = rf"\A{_BLANK}{_NUMBER}{_BLANK}\z"
+BLANK_OR_NUMBER_PATTERN = rf"\A{_BLANK}(?:{_NUMBER}{_BLANK})?\z"
 
 # A day: exactly eight ASCII digits, read as yyyyMMdd.
-DAY_PATTERN = r"\A[0-9]{8}\z"
+DAY_PATTERN = rf"\A{_BLANK}[0-9]{{8}}{_BLANK}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,25 +38,22 @@ def station_code(c: str | Column) -> Column:
 
 def parse_day(c: str | Column) -> Column:
     """The trimmed text as a date when it is eight digits naming a real calendar day, else NULL."""
-    t = trim_ascii(c)
-    return F.when(t.rlike(DAY_PATTERN), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(_col(c).rlike(DAY_PATTERN), F.try_to_date(trim_ascii(c), "yyyyMMdd"))
 
 
 def is_number(c: str | Column) -> Column:
-    """True when the trimmed text is a number; NULL for NULL input."""
-    return trim_ascii(c).rlike(NUMBER_PATTERN)
+    """True when the text is a number, white space around it aside; NULL for NULL input."""
+    return _col(c).rlike(NUMBER_PATTERN)
 
 
 def parse_number(c: str | Column) -> Column:
-    """The trimmed text as a double when it is a number; blank, NULL or any other text is NULL."""
-    t = trim_ascii(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    """The text as a double when it is a number; blank, NULL or any other text is NULL."""
+    return F.when(is_number(c), _col(c).try_cast("double"))
 
 
 def is_malformed(c: str | Column) -> Column:
     """True when a value is present and not blank but is not a number."""
-    t = trim_ascii(c)
-    return F.coalesce((F.length(t) > 0) & ~t.rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(~_col(c).rlike(BLANK_OR_NUMBER_PATTERN), F.lit(False))
 
 
 def nonnegative(c: str | Column) -> Column:

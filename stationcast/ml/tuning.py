@@ -2,27 +2,21 @@
 
 The hold-out is a key hash (as the train/test split), drawn once. The labeller and packer do
 not depend on any tuned setting, so they are fitted once on the fitting rows (validation rows
-never reach the cuts) and their output is cached and shared by every candidate. Candidates that
-differ only in depth limit and minimum gain are read off one fitted tree, so the tree grid needs
-6 fits instead of 54 and the forest grid 12 instead of 96; fits run concurrently from a small
-thread pool, each being distributed jobs. All candidates are then scored in one pass over the
-validation rows and one aggregation.
+never reach the cuts) and their output is cached and shared by every candidate. Every candidate is
+fitted by Spark ML's own classifier; fits run concurrently from a small thread pool, each being
+distributed jobs. All candidates are then scored in one pass over the validation rows and one
+aggregation.
 """
 
 from __future__ import annotations
 
 import itertools
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stationcast.ml.models import (
     ModelSettings,
@@ -80,19 +74,9 @@ def grid_search(
     parallelism: int = 8,
     spec: PanelSpec = DEFAULT_SPEC,
     partitions: int | None = None,
-    workdir: str | None = None,
-    derive: bool = True,
 ) -> SearchResult:
     """Score every candidate by hold-out accuracy, pick the best (lowest index on ties) and refit
-    it on all training rows.
-
-    With `derive` (and a `workdir` for the fitted trees), candidates that differ only in maximum
-    depth and minimum gain share one fit: the deepest, lowest-gain tree is fitted and each
-    candidate is read off it by cutting it back (see `derive_leaf_outputs`). This is exact, because
-    a node's best split does not depend on either setting: depth only stops growth, and a split is
-    kept when its gain reaches the minimum. Forests keep their tree count in the fit, since the
-    bootstrap draws depend on it. Without `derive`, every candidate is fitted on its own.
-    """
+    it on all training rows."""
     settings = expand_grid(base, axes)
     for s in settings:
         check_settings(s)
@@ -106,10 +90,7 @@ def grid_search(
         counts = class_counts_of(fit_l, spec)
         if len(counts) < 2:
             raise SingleClassError(f"fitting rows hold {len(counts)} class(es); at least two are needed")
-        if derive and workdir:
-            accuracies = _derived_accuracies(settings, axes, fit_l, val_l, spec, parallelism, workdir)
-        else:
-            accuracies = _fitted_accuracies(settings, fit_l, val_l, spec, parallelism)
+        accuracies = _accuracies(settings, fit_l, val_l, spec, parallelism)
     finally:
         fit_l.unpersist()
         val_l.unpersist()
@@ -127,176 +108,16 @@ def grid_search(
     return SearchResult(candidates, best, best_index, model)
 
 
-def _fit_all(settings: list[ModelSettings], fit_l: DataFrame, spec: PanelSpec, parallelism: int) -> list:
+def _accuracies(settings: list[ModelSettings], fit_l: DataFrame, val_l: DataFrame, spec: PanelSpec, parallelism: int) -> list[float]:
+    """Hold-out accuracy of each candidate; one number per candidate reaches the driver."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda s: classifier(s, spec).fit(fit_l), settings))
-
-
-def _accuracy_row(scored: DataFrame, predictions: list, label: str) -> list[float]:
-    """Hold-out accuracy of every prediction column, from one aggregation; one number per
-    candidate reaches the driver."""
-    hits = [F.avg(F.when(p == F.col(label), 1.0).otherwise(0.0)).alias(f"_a{i}") for i, p in enumerate(predictions)]
-    row = scored.agg(*hits).first()
-    return [float(row[f"_a{i}"]) if row[f"_a{i}"] is not None else 0.0 for i in range(len(predictions))]
-
-
-def _fitted_accuracies(settings, fit_l, val_l, spec, parallelism) -> list[float]:
-    models = _fit_all(settings, fit_l, spec, parallelism)
-    scored = val_l
-    for i, m in enumerate(models):
-        m = m.copy()
-        m.setPredictionCol(f"_p{i}")
-        m.setRawPredictionCol("")
-        m.setProbabilityCol("")
-        scored = m.transform(scored)
-    return _accuracy_row(scored, [F.col(f"_p{i}") for i in range(len(settings))], spec.label)
-
-
-def _derived_accuracies(settings, axes, fit_l, val_l, spec, parallelism, workdir) -> list[float]:
-    deepest = max(axes.get("max_depth", [None]) or [None], key=lambda d: d or 0)
-    lowest = min(axes.get("min_info_gain", [None]) or [None], key=lambda g: g or 0.0)
-    fit_keys: dict[ModelSettings, list[int]] = {}
-    for i, s in enumerate(settings):
-        key = s.with_(
-            max_depth=deepest if deepest is not None else s.max_depth,
-            min_info_gain=lowest if lowest is not None else s.min_info_gain,
-        )
-        fit_keys.setdefault(key, []).append(i)
-    bases = list(fit_keys)
-    fitted = _fit_all(bases, fit_l, spec, parallelism)
-    spark = fit_l.sparkSession
+        fitted = list(pool.map(lambda s: classifier(s, spec).fit(fit_l), settings))
     scored = val_l
-    predictions: list = [None] * len(settings)
-    def saved_trees(item):
-        b, model = item
-        path = f"{workdir.rstrip('/')}/base-{uuid.uuid4().hex}"
-        model.write().save(path)
-        trees = _read_trees(spark, f"{path}/data")
-        # Only the winner is kept; this folder was made two lines above.
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        return trees
-
-    # Saving a fit and reading its nodes back are small independent jobs: run them together.
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        all_trees = list(pool.map(saved_trees, enumerate(fitted)))
-    for b, (base_settings, model) in enumerate(zip(bases, fitted)):
-        trees = all_trees[b]
-        m = model.copy()
-        m.setLeafCol(f"_leaf{b}")
-        m.setPredictionCol("")
-        m.setRawPredictionCol("")
-        m.setProbabilityCol("")
-        scored = m.transform(scored)
-        leaves = F.col(f"_leaf{b}")
-        members = fit_keys[base_settings]
-        outputs = {i: [derive_leaf_outputs(t, settings[i].max_depth, settings[i].min_info_gain) for t in trees]
-                   for i in members}
-        if base_settings.kind == "decision_tree":
-            for i in members:
-                predictions[i] = _tree_prediction(leaves, outputs[i][0])
-        else:
-            scored = scored.withColumn(f"_pred{b}", _forest_predictions(leaves, [outputs[i] for i in members]))
-            for j, i in enumerate(members):
-                predictions[i] = F.element_at(F.col(f"_pred{b}"), j + 1)
-    return _accuracy_row(scored, predictions, spec.label)
-
-
-def _read_trees(spark, data_path: str) -> list[dict[int, dict]]:
-    """Nodes of every tree of a saved tree model, by tree then node id (tree metadata only)."""
-    raw = spark.read.parquet(data_path)
-    if "treeID" in raw.columns:
-        raw = raw.select("treeID", "nodeData.*")
-    else:
-        raw = raw.select(F.lit(0).alias("treeID"), "*")
-    trees: dict[int, dict[int, dict]] = {}
-    for r in raw.select("treeID", "id", "prediction", "impurityStats", "gain", "leftChild", "rightChild").collect():
-        trees.setdefault(r["treeID"], {})[r["id"]] = r.asDict()
-    return [trees[t] for t in sorted(trees)]
-
-
-def derive_leaf_outputs(nodes: dict[int, dict], max_depth: int, min_gain: float) -> list[tuple[float, list[float]]]:
-    """For each leaf of a fitted tree (in preorder, the numbering of Spark's leaf index), the
-    prediction and class shares of the tree grown with a smaller depth limit or a larger minimum
-    gain: the fitted tree cut back where the depth limit is reached or a split's gain is below
-    the minimum, then pruned as Spark prunes (two leaf children with one prediction merge)."""
-
-    def cut(nid: int, depth: int):
-        n = nodes[nid]
-        if n["leftChild"] < 0 or depth >= max_depth or n["gain"] < min_gain:
-            return nid
-        left, right = cut(n["leftChild"], depth + 1), cut(n["rightChild"], depth + 1)
-        if isinstance(left, int) and isinstance(right, int) and nodes[left]["prediction"] == nodes[right]["prediction"]:
-            return nid
-        return (nid, left, right)
-
-    def output(nid: int) -> tuple[float, list[float]]:
-        stats = [float(x) for x in nodes[nid]["impurityStats"]]
-        total = sum(stats)
-        return float(nodes[nid]["prediction"]), [x / total if total != 0 else 0.0 for x in stats]
-
-    result: list[tuple[float, list[float]]] = []
-
-    def walk(nid: int, shape) -> None:
-        n = nodes[nid]
-        if n["leftChild"] < 0:
-            result.append(output(shape if isinstance(shape, int) else nid))
-            return
-        if isinstance(shape, int):
-            walk(n["leftChild"], shape)
-            walk(n["rightChild"], shape)
-        else:
-            walk(n["leftChild"], shape[1])
-            walk(n["rightChild"], shape[2])
-
-    walk(0, cut(0, 0))
-    return result
-
-
-def _double(x: float) -> str:
-    """A SQL double literal that reads back as exactly `x`."""
-    return f"{float(x)!r}D"
-
-
-def _array_sql(values) -> str:
-    return "array(" + ", ".join(_double(v) for v in values) + ")"
-
-
-def _tree_prediction(leaf: F.Column, outputs: list[tuple[float, list[float]]]) -> F.Column:
-    lookup = F.expr(_array_sql(p for p, _ in outputs))
-    return F.element_at(lookup, leaf.cast("int") + 1)
-
-
-def _forest_predictions(leaves: F.Column, candidates: list[list[list[tuple[float, list[float]]]]]) -> F.Column:
-    """Predictions of several cut-back forests from the leaf indices of their common fitted forest,
-    as an array with one entry per candidate.
-
-    For each candidate the trees' class shares at the row's leaves are added in tree order, as
-    Spark's forest does, and the first class with the largest sum wins. This runs as an
-    Arrow-batched pandas function over whole column batches; the shares tables (candidates x
-    trees x leaves x classes) travel with it.
-    """
-    n_trees = len(candidates[0])
-    width = max(len(t) for c in candidates for t in c)
-    n_classes = len(candidates[0][0][0][1])
-    tables = np.zeros((len(candidates), n_trees, width, n_classes))
-    for c, per_tree in enumerate(candidates):
-        for t, outputs in enumerate(per_tree):
-            for leaf, (_, shares) in enumerate(outputs):
-                tables[c, t, leaf, :] = shares
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def predict(leaf_arrays: pd.Series) -> pd.Series:
-        idx = np.stack(leaf_arrays.to_numpy()).astype(np.int64)
-        out = np.empty((len(idx), len(tables)))
-        for c in range(len(tables)):
-            raw = np.zeros((len(idx), n_classes))
-            for t in range(n_trees):
-                raw += tables[c, t, idx[:, t], :]
-            out[:, c] = np.argmax(raw, axis=1)
-        return pd.Series(list(out))
-
-    return predict(vector_to_array(leaves))
+    for i, model in enumerate(fitted):
+        model.setPredictionCol(f"_p{i}").setRawPredictionCol("").setProbabilityCol("")
+        scored = model.transform(scored)
+    hits = [F.avg((F.col(f"_p{i}") == F.col(spec.label)).cast("double")) for i in range(len(fitted))]
+    return [float(x or 0.0) for x in scored.agg(*hits).first()]
 
 
 def leaderboard(candidates: DataFrame, n: int = 10) -> DataFrame:

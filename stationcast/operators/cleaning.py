@@ -99,13 +99,15 @@ def with_station_check(records: DataFrame, stations: DataFrame) -> DataFrame:
     return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_code")
 
 
+def checked_records(records: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every record, typed and masked, with the first `reason` to reject it; NULL if it is accepted."""
+    checked = with_station_check(records, stations)
+    return mask_negative(checked.select(*typed_columns(checked), rejection_reason(F.col("_known")).alias("reason")))
+
+
 def record_quarantine(records: DataFrame, stations: DataFrame) -> DataFrame:
     """Rejected records with the first reason that applies; accepted records produce nothing."""
-    checked = with_station_check(records, stations)
-    return (
-        checked.select("file_id", "line_no", rejection_reason(F.col("_known")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return checked_records(records, stations).where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
 
 
 def record_width() -> F.Column:

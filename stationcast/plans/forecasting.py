@@ -198,8 +198,7 @@ def tuning_report(job: ForecastJob, kind: str, parallelism: int = 8, k: int = 3)
     else:
         axes, ratio = tuning.FOREST_GRID, 0.85
     name = f"{kind}_tuned"
-    result = tuning.grid_search(job.train, default_settings(kind, k=k), axes, ratio, job.seed, parallelism,
-                                job.spec, workdir=job.ws.path("search", name))
+    result = tuning.grid_search(job.train, default_settings(kind, k=k), axes, ratio, job.seed, parallelism, job.spec)
     path = models.save(result.model, job.ws.path("models", name))
     scored = models.score(result.model, job.split, job.spec)
     side_tables = [

@@ -51,14 +51,18 @@ def mask_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected records with their reason, written to the run folder as the quarantine table.
+    """Rejected records with their reason, from a quarantine table in the run folder.
 
-    The other records are written beside it as `accepted`, for the panel to read.
+    All records are checked and written in one pass, the accepted ones typed, in a folder of their own.
+    The panel of accepted records, `accepted_station_days`, is built from there.
     """
-    records, space = _records(spark, data_dir), ForecastJob(spark, data_dir).ws
-    rejected = space.write(cleaning.record_quarantine(records, tables.stations(spark, data_dir)), "quarantine")
-    space.write(records.join(rejected.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti"), "accepted")
-    return rejected
+    job = ForecastJob(spark, data_dir)
+    checked = cleaning.checked_records(job.records, job.stations).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+    checked = job.ws.write(checked, "checked_records", partition_by=["outcome"])
+    accepted = versions.with_issue_time(checked.where("outcome = 'accepted'").drop("reason", "outcome"), job.deliveries)
+    job.ws.write(versions.current_versions(accepted), "accepted_station_days")
+    return checked.where("outcome = 'rejected'").select("file_id", "line_no", "reason")
 
 
 # --- versions ----------------------------------------------------------------------------------
@@ -354,8 +358,7 @@ def _search(job: ForecastJob, kind: str):
     from stationcast.ml import tuning
 
     axes, ratio = (tuning.TREE_GRID, 0.9) if kind == "decision_tree" else (tuning.FOREST_GRID, 0.85)
-    return tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed,
-                              workdir=job.ws.path("search", kind))
+    return tuning.grid_search(job.train, default_settings(kind), axes, ratio, job.seed)
 
 
 def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,9 +69,7 @@ def test_stored_table_and_model_are_used(spark, small_dir):
     assert predictions.select(F.max("prediction")).first()[0] <= 1.0
 
 
-def test_search_keeps_no_candidate_models_and_warns_of_empty_classes(spark, small_dir):
+def test_search_warns_of_empty_classes(spark, small_dir):
     with ForecastJob(spark, small_dir) as job:
-        work = tempfile.mkdtemp(prefix="search-")
         with pytest.warns(UserWarning, match="no training row"):
-            grid_search(job.train, default_settings("decision_tree"), {"max_depth": [2, 3]}, 0.9, workdir=work)
-        assert os.listdir(work) == []
+            grid_search(job.train, default_settings("decision_tree"), {"max_depth": [2, 3]}, 0.9)
