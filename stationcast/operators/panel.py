@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from stationcast.spec import DEFAULT_SPEC, PanelSpec
 
 
-def station_lag(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, coarser: tuple[str, ...] = ()) -> DataFrame:
+def station_lag(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the previous row's day and measures per entity as Lag<col> columns; NULL on the first row.
 
-    `coarser` names columns that are functions of the entity (such as a storage bucket); adding
-    them to the window key changes no result but lets the window reuse a layout clustered by them.
+    `keep` names further columns of the panel to keep.
     """
-    w = Window.partitionBy(*coarser, spec.entity).orderBy(spec.time)
+    w = Window.partitionBy(spec.entity).orderBy(spec.time)
     lags = [F.lag(c, 1).over(w).alias(spec.lag_name(c)) for c in (spec.time, *spec.measures)]
-    return panel.select(*coarser, *spec.panel_columns, *lags)
+    return panel.select(*spec.panel_columns, *keep, *lags)
 
 
 def drop_incomplete(lagged: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -31,14 +30,14 @@ def drop_incomplete(lagged: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
     return lagged.dropna(how="any", subset=[*spec.panel_columns, *spec.lagged_columns])
 
 
-def forecast_projection(complete: DataFrame, spec: PanelSpec = DEFAULT_SPEC, coarser: tuple[str, ...] = ()) -> DataFrame:
+def forecast_projection(complete: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Keys, lagged day, lagged measures and today's target, in that order."""
-    return complete.select(*spec.forecast_columns, *coarser)
+    return complete.select(*spec.forecast_columns)
 
 
-def lagged_from_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, coarser: tuple[str, ...] = ()) -> DataFrame:
+def lagged_from_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Supervised table from a current panel: lag, then drop incomplete rows, then project."""
-    return forecast_projection(drop_incomplete(station_lag(panel, spec, coarser), spec), spec, coarser)
+    return forecast_projection(drop_incomplete(station_lag(panel, spec), spec), spec)
 
 
 def with_trailing_means(panel: DataFrame, spans: tuple[int, ...] = (3, 7), spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -142,13 +142,17 @@ def ordered_versions(versions: DataFrame) -> DataFrame:
 
 
 def station_day_versions(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Version history of each station-day over delivered records (see `version_history`)."""
+    return version_history(distinct_versions(records, deliveries, with_measures=False))
+
+
+def version_history(versions: DataFrame) -> DataFrame:
     """Version history of each station-day: number, lineage, validity interval, current flag.
 
     A version becomes current at its file's issue time and stops being current when the next
     version's file is issued.
     """
-    o = ordered_versions(distinct_versions(records, deliveries, with_measures=False))
-    return o.select(
+    return ordered_versions(versions).select(
         "STN",
         "Date",
         "version_no",

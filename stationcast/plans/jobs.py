@@ -16,6 +16,7 @@ from stationcast.operators import cleaning, labels, metrics, panel, quality, spl
 from stationcast.plans import forecasting
 from stationcast.plans.forecasting import ForecastJob
 from stationcast.sources import tables
+from stationcast.streaming.station_table import StationDayTable
 
 # Point in time for the as-of panel: files issued up to then count.
 AS_OF = "2016-01-01 00:00:00"
@@ -75,10 +76,8 @@ def station_day_upsert(spark: SparkSession, data_dir: str, store: str | None = N
     """
     if store is None:
         return ForecastJob(spark, data_dir).current
-    from stationcast.streaming.station_store import StationDayStore
-
-    kept = StationDayStore(spark, store)
-    kept.merge(_records(spark, data_dir), tables.deliveries(spark, data_dir), kept.next_generation(), with_supervised=False)
+    kept = StationDayTable(spark, store)
+    kept.merge(_records(spark, data_dir), tables.deliveries(spark, data_dir))
     return kept.current_days()
 
 
@@ -480,21 +479,13 @@ def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- incremental maintenance -------------------------------------------------------------------
 
-def incremental_lagged_refresh(spark: SparkSession, data_dir: str, cutoff: str = AS_OF,
-                               buckets: int = 64) -> DataFrame:
-    """Build the bucketed station-day and supervised tables from the files issued up to `cutoff`
-    (unknown issue times count as earlier), then merge the files issued after it: only the
-    buckets of stations they touch are rewritten, and in those only the affected stations'
-    supervised rows are recomputed."""
-    from stationcast.streaming.station_store import StationDayStore
-
-    records = _records(spark, data_dir)
-    manifest = tables.deliveries(spark, data_dir)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    late_files = manifest.where(F.col("issued") > cut).select("file_id")
-    early = records.join(late_files, "file_id", "left_anti")
-    late = records.join(late_files, "file_id", "left_semi")
-    store = StationDayStore(spark, ForecastJob(spark, data_dir).ws.path("incremental"), buckets)
-    store.merge(early, manifest, gen=0)
-    store.merge(late, manifest, gen=1)
-    return store.supervised()
+def incremental_lagged_refresh(spark: SparkSession, data_dir: str, cutoff: str = AS_OF) -> DataFrame:
+    """The supervised table, built from the files issued up to `cutoff` (unknown issue times count as
+    earlier) and then brought up to date with the files issued after it, which rewrites the
+    partitions of the stations in those files and no others."""
+    records, manifest = _records(spark, data_dir), tables.deliveries(spark, data_dir)
+    late_files = manifest.where(F.col("issued") > F.lit(cutoff).cast("timestamp_ntz")).select("file_id")
+    table = StationDayTable(spark, ForecastJob(spark, data_dir).ws.path("incremental"))
+    table.merge(records.join(late_files, "file_id", "left_anti"), manifest)
+    table.merge(records.join(late_files, "file_id", "left_semi"), manifest)
+    return table.supervised()

@@ -1 +1 @@
-"""Structured Streaming jobs and the bucketed station-day table they merge into."""
+"""Structured Streaming jobs and the station-day tables they merge into."""
