@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stationcast.ml import explain, models
 from stationcast.ml.models import default_settings
-from stationcast.operators import cleaning, labels, metrics, panel, quality, split, versions
-from stationcast.plans import forecasting
+from stationcast.operators import cleaning, climate, filling, labels, metrics, panel, quality, split, versions
+from stationcast.plans import evaluation, forecasting
 from stationcast.plans.forecasting import ForecastJob
 from stationcast.sources import tables
 from stationcast.streaming.station_table import StationDayTable
@@ -139,6 +139,33 @@ def lag_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.lag_gap_report(_supervised(spark, data_dir))
 
 
+def gap_filled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supervised table with missing measures filled from the day's mean over all stations, written
+    for training jobs; stations that lack a sensor take part as well."""
+    job = ForecastJob(spark, data_dir)
+    return job.ws.write(filling.gap_filled_dataset(job.current), "gap_filled")
+
+
+def nearest_station_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each missing measure with the value, name and distance of the nearest station that delivered it
+    that day; the panel with these values filled in is written as `filled_station_days`."""
+    job = ForecastJob(spark, data_dir)
+    values = filling.nearest_station_values(job.current, job.stations, job.ws)
+    values = job.ws.write(values.select("STN", "Date", "measure", "value", "donor", "distance_km"), "filled_values")
+    job.ws.write(filling.with_values(job.current, values), "filled_station_days")
+    return values
+
+
+def wet_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.wet_dry_spells(_current(spark, data_dir))
+
+
+def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate normals at every level of station, decade and month, from summaries that are written once."""
+    job = ForecastJob(spark, data_dir)
+    return climate.climate_rollup(job.ws.write(climate.climate_summaries(job.panel()), "climate_summaries"))
+
+
 # --- split, labels, features -------------------------------------------------------------------
 
 def train_test_split(spark: SparkSession, data_dir: str, supervised: str | None = None) -> DataFrame:
@@ -351,6 +378,30 @@ def dry_wet_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return forecasting.dry_wet_report(job)
 
 
+def lead_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the class is forecast one to seven days ahead."""
+    with ForecastJob(spark, data_dir) as job:
+        return evaluation.lead_time_report(job)
+
+
+def class_number_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree's forecasts with two to five precipitation classes."""
+    with ForecastJob(spark, data_dir) as job:
+        return evaluation.class_number_report(job)
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """The forecast as it would have run: learn from the past, test on the next years, move on."""
+    with ForecastJob(spark, data_dir) as job:
+        return evaluation.rolling_origin_backtest(job, years)
+
+
+def station_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a station's own tree beats the tree shared by all stations."""
+    with ForecastJob(spark, data_dir) as job:
+        return evaluation.station_model_report(job)
+
+
 # --- tuning ------------------------------------------------------------------------------------
 
 def _search(job: ForecastJob, kind: str):
