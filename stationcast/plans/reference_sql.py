@@ -384,3 +384,54 @@ s AS (
 SELECT STN, count(*) AS n_records, count(*) FILTER (WHERE Date < latest) AS n_out_of_order,
        CAST(coalesce(max(latest - Date) FILTER (WHERE Date < latest), 0) AS INTEGER) AS max_behind_days
 FROM s GROUP BY STN"""
+
+_FILLED = [m for m in MEASURES if m != "RH"]
+
+GAP_FILLED_SUPERVISED = f"""WITH {_current_cte()},
+means AS (SELECT Date, {', '.join(f'avg({m}) AS mean_{m}' for m in _FILLED)} FROM cur GROUP BY Date),
+filled AS (
+  SELECT STN, Date, {', '.join(f'COALESCE({m}, mean_{m}) AS {m}' for m in _FILLED)}, RH,
+         {' + '.join(f'CAST({m} IS NULL AND mean_{m} IS NOT NULL AS INTEGER)' for m in _FILLED)} AS n
+  FROM cur JOIN means USING (Date)
+),
+lagged AS (SELECT *, {_LAG_SELECT}, lag(n) OVER w AS n_filled FROM filled WINDOW w AS (PARTITION BY STN ORDER BY Date))
+SELECT {_FORECAST_COLS}, n_filled FROM lagged
+WHERE {' AND '.join(f'{c} IS NOT NULL' for c in [*MEASURES, 'LagDate', *[f'Lag{m}' for m in MEASURES]])}"""
+
+WET_DRY_RUNS = f"""WITH {_current_cte()},
+days AS (SELECT STN, Date, RH, CASE WHEN RH < 0.1 THEN 0.0 ELSE 1.0 END AS WetDry FROM cur WHERE RH IS NOT NULL),
+runs AS (
+  SELECT *, Date - CAST(ROW_NUMBER() OVER (PARTITION BY STN, WetDry ORDER BY Date) AS INTEGER) AS run FROM days
+),
+spells AS (
+  SELECT STN, WetDry, min(Date) AS first_date, max(Date) AS last_date, count(*) AS n_days, sum(RH) AS total_rh
+  FROM runs GROUP BY STN, WetDry, run
+)
+SELECT s.*, NOT EXISTS (SELECT 1 FROM days d WHERE d.STN = s.STN AND d.Date = s.first_date - 1)
+         OR NOT EXISTS (SELECT 1 FROM days d WHERE d.STN = s.STN AND d.Date = s.last_date + 1) AS cut_off
+FROM spells s"""
+
+NEAREST_DELIVERED_VALUES = f"""WITH {_current_cte()},
+cells AS (
+  {' UNION ALL '.join(f"SELECT STN, Date, '{m}' AS measure, {m} AS value FROM cur" for m in _FILLED)}
+),
+places AS (
+  SELECT STN, lat, lon FROM (
+    SELECT {_trim('stn')} AS STN, lat, lon, ROW_NUMBER() OVER (PARTITION BY {_trim('stn')} ORDER BY lat, lon) AS k
+    FROM stations WHERE lat IS NOT NULL AND lon IS NOT NULL) WHERE k = 1
+),
+far AS (
+  SELECT a.STN, b.STN AS donor, round(2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.lat - b.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)))), 3) AS distance_km
+  FROM places a JOIN places b ON a.STN <> b.STN
+),
+donors AS (
+  SELECT g.STN, g.Date, g.measure, d.value, d.STN AS donor, far.distance_km,
+         ROW_NUMBER() OVER (PARTITION BY g.STN, g.Date, g.measure ORDER BY far.distance_km, d.STN) AS k
+  FROM cells g JOIN far ON far.STN = g.STN
+  JOIN cells d ON d.STN = far.donor AND d.Date = g.Date AND d.measure = g.measure AND d.value IS NOT NULL
+  WHERE g.value IS NULL
+)
+SELECT g.STN, g.Date, g.measure, r.value, r.donor, r.distance_km
+FROM cells g LEFT JOIN donors r ON r.STN = g.STN AND r.Date = g.Date AND r.measure = g.measure AND r.k = 1
+WHERE g.value IS NULL"""

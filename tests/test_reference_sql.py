@@ -50,6 +50,9 @@ CASES = [
     (jobs.delivery_period_violations, R.OUT_OF_PERIOD_RECORDS),
     (jobs.duplicate_landings, R.REPEATED_LANDINGS),
     (jobs.out_of_order_arrivals, R.OUT_OF_ORDER_RECORDS),
+    (jobs.gap_filled_dataset, R.GAP_FILLED_SUPERVISED),
+    (jobs.wet_dry_spells, R.WET_DRY_RUNS),
+    (jobs.nearest_station_fill, R.NEAREST_DELIVERED_VALUES),
 ]
 
 
