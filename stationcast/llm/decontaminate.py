@@ -37,6 +37,12 @@ def _rolling_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _between(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All places from each `first` up to before its `last`."""
+    count = last - first
+    return np.repeat(last - np.cumsum(count), count) + np.arange(count.sum())
+
+
 def greedy_tiles(doc: np.ndarray, item: np.ndarray, pairs: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """Tiles (place in doc, place in item, length) from the places where `min_match` words agree.
 
@@ -75,12 +81,22 @@ class BenchmarkBlock:
             np.array([self.number.setdefault(w, len(self.number) + 1) for w in _tokens(text.lower())], np.uint64)
             for _, text in items
         ]
-        hashes = [_rolling_hashes(x, min_match) for x in self.items]
-        item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
-        place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, int)])
-        seeds = np.concatenate(hashes or [np.zeros(0, np.uint64)])
+        self.hashes = [_rolling_hashes(x, min_match) for x in self.items]
+        self.lengths = np.array([max(1, len(x)) for x in self.items], int)
+        self.longest = max(self.lengths, default=1)
+        spots = np.concatenate([k * self.longest + np.arange(len(h)) for k, h in enumerate(self.hashes)] or [np.zeros(0, int)])
+        seeds = np.concatenate(self.hashes or [np.zeros(0, np.uint64)])
         order = np.argsort(seeds, kind="stable")
-        self.seeds, self.item, self.place = seeds[order], item[order], place[order]
+        self.seeds, self.spots = seeds[order], spots[order]
+
+    def _within_reach(self, found: np.ndarray) -> np.ndarray:
+        """Items with enough words in runs whose hashes are in `found`; tiles can cover no others.
+
+        A phrase that many items share rules most of them out here, without tiling.
+        """
+        spots = np.sort(self.spots[_between(*(np.searchsorted(self.seeds, found, side) for side in ("left", "right")))])
+        covered = np.bincount(spots // self.longest, np.minimum(np.diff(spots, append=spots[-1] + self.min_match), self.min_match))
+        return np.flatnonzero(covered / self.lengths[: len(covered)] >= self.coverage)
 
     def leaks(self, text: str | None) -> list[tuple[int, float, int]]:
         """(item id, share of the item's words found, number of tiles) of each leaked item."""
@@ -92,14 +108,12 @@ class BenchmarkBlock:
         hit = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == hashes)
         if not len(hit):
             return []
-        first, last = first[hit], np.searchsorted(self.seeds, hashes[hit], "right")
-        count = last - first
-        at = np.repeat(hit, count)
-        seed = np.repeat(last - np.cumsum(count), count) + np.arange(count.sum())
-        found = []
-        for k in np.unique(self.item[seed]):
-            own, item = self.item[seed] == k, self.items[k]
-            pairs = np.column_stack((at[own], self.place[seed[own]]))
+        hit = hit[np.argsort(hashes[hit], kind="stable")]
+        hashes, found = hashes[hit], []
+        for k in self._within_reach(np.unique(hashes)):
+            first, last = (np.searchsorted(hashes, self.hashes[k], side) for side in ("left", "right"))
+            pairs = np.column_stack((hit[_between(first, last)], np.repeat(np.arange(len(first)), last - first)))
+            item = self.items[k]
             same = np.ones(len(pairs), bool)
             for offset in range(self.min_match):
                 same &= doc[pairs[:, 0] + offset] == item[pairs[:, 1] + offset]

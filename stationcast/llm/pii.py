@@ -39,11 +39,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _hash(key: str, kind: str, step: Column, value: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), step.cast("string"), value.cast("string")), 256)
+def _hash(key: Column, kind: str, step: Column, value: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, F.lit(kind), step.cast("string"), value.cast("string")), 256)
 
 
-def _permuted(key: str, kind: str, left: Column, right: Column, below: tuple[Column, Column]) -> Column:
+def _permuted(key: Column, kind: str, left: Column, right: Column, below: tuple[Column, Column]) -> Column:
     """The pair (left, right), each below its limit, mapped one-to-one to another such pair."""
     start = F.struct(left.cast("long").alias("a"), right.cast("long").alias("b"))
 
@@ -63,7 +63,7 @@ def _power(digits: Column) -> Column:
     return F.rpad(F.lit("1"), digits + 1, "0").cast("long")
 
 
-def _permuted_digits(key: str, kind: str, digits: Column) -> Column:
+def _permuted_digits(key: Column, kind: str, digits: Column) -> Column:
     """A string of 2 to 36 digits mapped one-to-one to another of its length."""
     size = F.length(digits)
     half = F.floor(size / 2).cast("int")
@@ -92,7 +92,7 @@ def _refilled(found: Column, digits: Column) -> Column:
     return F.aggregate(F.split(found, ""), start, put, lambda s: s["out"])
 
 
-def _card(key: str, found: Column) -> Column:
+def _card(key: Column, found: Column) -> Column:
     """A card number that passes its check digit gets another that passes; any other number is kept."""
 
     def body(digits: Column) -> Column:
@@ -106,7 +106,7 @@ def _card(key: str, found: Column) -> Column:
     return _let(F.regexp_replace(found, "[^0-9]", ""), body)
 
 
-def _phone(key: str, found: Column) -> Column:
+def _phone(key: Column, found: Column) -> Column:
     """The last ten digits change, a country code stays."""
 
     def body(digits: Column) -> Column:
@@ -117,7 +117,7 @@ def _phone(key: str, found: Column) -> Column:
     return _let(F.regexp_replace(found, "[^0-9]", ""), body)
 
 
-def _ssn(key: str, found: Column) -> Column:
+def _ssn(key: Column, found: Column) -> Column:
     """Area 001-665, group 01-99 and serial 0001-9999 stay in their ranges."""
     part = [F.split_part(found, F.lit("-"), F.lit(k)).cast("long") for k in (1, 2, 3)]
     area = F.when(part[0] > 666, part[0] - 2).otherwise(part[0] - 1)
@@ -127,7 +127,7 @@ def _ssn(key: str, found: Column) -> Column:
     ))
 
 
-def _ip(key: str, found: Column) -> Column:
+def _ip(key: Column, found: Column) -> Column:
     part = [F.split_part(found, F.lit("."), F.lit(k)).cast("long") for k in (1, 2, 3, 4)]
     pair = _permuted(key, "ip", part[0] * 256 + part[1], part[2] * 256 + part[3], (F.lit(65536), F.lit(65536)))
     return _let(pair, lambda p: F.concat_ws(
@@ -135,7 +135,7 @@ def _ip(key: str, found: Column) -> Column:
     ))
 
 
-def _date(key: str, found: Column) -> Column:
+def _date(key: Column, found: Column) -> Column:
     """A day from 1800 to 2199 becomes another in the same notation; impossible dates are kept."""
     iso = found.rlike(r"\A\d{4}-")
     mark = F.substring(found, 3, 1)
@@ -154,7 +154,7 @@ def _date(key: str, found: Column) -> Column:
     return _let(F.datediff(day, first), lambda n: F.when((n >= 0) & (n < _DAYS[0] * _DAYS[1]), body(n)).otherwise(found))
 
 
-def _email(key: str, found: Column) -> Column:
+def _email(key: Column, found: Column) -> Column:
     """Letters and digits of the name become others of their kind; punctuation and domain stay."""
     kinds = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
@@ -182,7 +182,7 @@ def _email(key: str, found: Column) -> Column:
     return F.concat(new, F.lit("@"), domain)
 
 
-def pseudonym(key: str, found: Column) -> Column:
+def pseudonym(key: Column, found: Column) -> Column:
     """The pseudonym of one match of `PERSONAL`; what fails validation is returned as it is."""
 
     def whole(pattern: str) -> Column:
@@ -203,13 +203,15 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
     Missing texts stay missing and count 0, empty ones stay empty; all other columns and rows
     pass unchanged, but a column named `count_col` is replaced. Keep `key` secret and the same
-    for every table whose values shall stay linked.
+    for every table whose values shall stay linked. It enters the query as a row of data, so that
+    neither plans nor event logs show it.
     """
-    text = F.col(text_col)
+    text, secret = F.col(text_col), docs.sparkSession.createDataFrame([(key,)], "secret string")
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
-    rows = docs.withColumn("_found", found).withColumn("_new", F.transform("_found", lambda m: pseudonym(key, m)))
+    rows = docs.withColumn("_found", found).withColumn("_secret", secret.scalar())
+    rows = rows.withColumn("_new", F.transform("_found", lambda m: pseudonym(F.col("_secret"), m)))
     pieces = F.zip_with(F.split(text, PERSONAL, -1), "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
     if count_col:
         rows = rows.withColumn(count_col, F.when(F.size("_found") > 0, changed).otherwise(0))
-    return rows.withColumn(text_col, F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(text)).drop("_found", "_new")
+    return rows.withColumn(text_col, F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(text)).drop("_found", "_new", "_secret")

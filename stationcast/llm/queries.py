@@ -5,6 +5,9 @@ Every function takes (spark, folder of tables) and returns the whole result as a
 
 from __future__ import annotations
 
+import secrets
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from stationcast.llm.url_filter import judge_urls
 from stationcast.llm.vector_codes import codebooks_digest, encode_vectors, with_label_error
 from stationcast.sources.workspace import Workspace
 
+PSEUDONYM_SECRET = "spark.stationcast.pii.secret"
+
 # Rules for crawled pages: host, path prefix, verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -38,8 +43,17 @@ def id_fold(remainder: int) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on, from the session's `stationcast.pii.key`."""
-    return spark.conf.get("stationcast.pii.key", "unset")
+    """The secret that pseudonyms depend on, from the session's `spark.stationcast.pii.secret`.
+
+    A session without one gets a random secret for itself, and a warning. Spark hides settings
+    with `secret` in their names in its logs.
+    """
+    key = spark.conf.get(PSEUDONYM_SECRET, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(PSEUDONYM_SECRET, key)
+        warnings.warn(f"{PSEUDONYM_SECRET} is not set: pseudonyms of this session will not match those of others", stacklevel=2)
+    return key
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:

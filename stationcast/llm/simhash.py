@@ -144,14 +144,14 @@ def link_close(points: np.ndarray, n_own: int, max_bits: int) -> np.ndarray:
 def group_fingerprints(prints: DataFrame, space: Workspace, max_bits: int = 4, shard_size: int = 32_768, sample: int = 16_384) -> DataFrame:
     """(`node`, `root`) for fingerprints linked to others: the smallest fingerprint of the group.
 
-    `prints` has distinct values of `fingerprint`. `sample` bounds the rows that shape the shards;
-    it moves the boundaries, not the links.
+    `prints` has distinct values of `fingerprint`. `sample` rows or eight for each shard, whichever
+    is more, shape the shards; they move the boundaries, not the links.
     """
     total = prints.count()
     depth = max(0, int(np.ceil(np.log2(max(1, total) / shard_size))))
     tree = None
     if depth:
-        chosen = prints.orderBy(F.xxhash64("fingerprint")).limit(sample).toPandas()["fingerprint"]
+        chosen = prints.orderBy(F.xxhash64("fingerprint")).limit(max(sample, 8 << depth)).toPandas()["fingerprint"]
         tree = grow_shards(chosen.to_numpy().view(np.uint64), depth)
 
     def deal(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

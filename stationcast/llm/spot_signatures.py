@@ -137,7 +137,7 @@ def compare_neighbours(docs: DataFrame, zones: int) -> DataFrame:
     cuts = sorted(set(ids.approxQuantile("doc_id", [k / zones for k in range(1, zones)], 0.1 / zones))) if zones > 1 else []
     bounds = F.array(*[F.lit(int(c)) for c in cuts]).cast("array<bigint>")
     # Zone 0 has the largest ids.
-    zone = F.coalesce(F.size(F.filter(bounds, lambda b: b > F.col("doc_id"))), F.lit(len(cuts)))
+    zone = F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(F.size(F.filter(bounds, lambda b: b > F.col("doc_id"))))
     placed = ids.withColumn("_zone", zone)
     heads = placed.groupBy("_zone").agg(F.max("doc_id").alias("_head")).orderBy("_zone").collect()
     if not heads:

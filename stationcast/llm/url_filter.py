@@ -31,7 +31,7 @@ def _reversed_host(labels: Column) -> Column:
     return F.array_join(F.reverse(labels), ".")
 
 
-def _rule_events(rules: DataFrame, salts: int) -> DataFrame:
+def _rule_events(rules: DataFrame) -> DataFrame:
     """Where each rule opens and closes, with the rule that is on top of the stack from there on."""
     top = F.struct(F.concat("host", "path").alias("rule"), "verdict")
     known = (
@@ -57,38 +57,43 @@ def _rule_events(rules: DataFrame, salts: int) -> DataFrame:
     closes = nested.select(
         "_zone", F.concat(key, F.unhex(F.lit("FF"))).alias("_key"), F.lit(0).alias("_kind"), F.coalesce("_under", none).alias("_active")
     )
-    return opens.unionByName(closes).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return opens.unionByName(closes)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow", salts: int = 32) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow", per_sweep: int = 10_000) -> DataFrame:
     """`pages` with the `host` and `path` of each URL, the `rule` that decides it and the `verdict`.
 
     `rules` has `host`, `path` and `verdict`. The longest fitting rule decides; a URL that no rule
     fits has a null `rule` and the `default` verdict. Rules with a null are ignored; of rules that
     differ only in their verdict the last in code point order holds. Repeated pages are judged
     once and all returned, columns of the four names are replaced, and an empty table gives an
-    empty result. URLs of one host are dealt over `salts` sweeps, each with that host's rules.
+    empty result. The URLs under one host are dealt over sweeps of about `per_sweep`, each with that
+    host's rules; if it has more rules than that, a sweep takes as many URLs as there are rules.
     """
     host, path = url_parts(F.col(url_col))
     parted = pages.drop("rule", "verdict").withColumn("_url_host", host).withColumn("_url_path", path)
     parted = parted.withColumn("host", F.col("_url_host")).withColumn("path", F.col("_url_path")).drop("_url_host", "_url_path")
     urls = parted.select(F.col("host").alias("_h"), F.col("path").alias("_p")).where("host != ''").distinct()
-    events = _rule_events(rules, salts)
+    events = _rule_events(rules)
     labels = F.split("_h", r"\.")
     # A rule for a host also covers its subdomains: look a URL up under each domain it lies in.
     lookups = (
         urls.withColumn("_from", F.explode(F.sequence(F.lit(1), F.size(labels))))
         .withColumn("_zone", _reversed_host(F.slice(labels, F.col("_from"), F.size(labels))))
-        .join(events.select("_zone").distinct(), "_zone", "left_semi")
-        .select(
-            "_zone",
-            F.concat("_zone", F.lit("|"), "_p").cast("binary").alias("_key"),
-            F.lit(1).alias("_kind"),
-            F.pmod(F.xxhash64("_h", "_p"), F.lit(salts)).cast("int").alias("_salt"),
-            "_h",
-            "_p",
-        )
+        .select("_zone", "_h", "_p")
     )
+    sizes = lookups.groupBy("_zone").agg(F.count("*").alias("_n"))
+    sweeps = events.groupBy("_zone").agg(F.count("*").alias("_rules")).join(sizes, "_zone")
+    sweeps = sweeps.select("_zone", F.ceil(F.col("_n") / F.greatest("_rules", F.lit(per_sweep))).cast("int").alias("_sweeps"))
+    lookups = lookups.join(sweeps, "_zone").select(
+        "_zone",
+        F.concat("_zone", F.lit("|"), "_p").cast("binary").alias("_key"),
+        F.lit(1).alias("_kind"),
+        F.pmod(F.xxhash64("_h", "_p"), F.col("_sweeps")).cast("int").alias("_salt"),
+        "_h",
+        "_p",
+    )
+    events = events.join(sweeps, "_zone").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_sweeps") - 1))).drop("_sweeps")
     sweep = Window.partitionBy("_zone", "_salt").orderBy("_key", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     decided = (
         lookups.unionByName(events, allowMissingColumns=True)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
-from math import isclose
+from collections import Counter, defaultdict
+from math import isclose, log10
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from stationcast.llm.mixing import mix_sources, training_order
 from stationcast.llm.pii import pseudonymize
 from stationcast.llm.quality import score_quality
 from stationcast.llm.queries import id_fold
-from stationcast.llm.simhash import keep_one_per_group, link_close, near_duplicate_groups, simhash
+from stationcast.llm.simhash import group_fingerprints, keep_one_per_group, link_close, near_duplicate_groups, simhash
 from stationcast.llm.spot_signatures import compare_neighbours, likeness, near_copies, signatures, sketch
 from stationcast.llm.suffix_dedup import remove_repeats, suffix_array
 from stationcast.llm.toxicity import score_toxicity
@@ -50,6 +51,15 @@ def test_mix_meets_targets_and_limits(spark, odd, none):
         assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 7
         assert own["source_size"].iloc[0] == own["size"].sum()
     assert (got["taken"] <= 3 * got["size"]).all() and all(0 <= p <= 1 for x in got["positions"] for p in x)
+    # Targets by filling one source after the other: weights 1, 2, 3, 1 and at most three times a source's size.
+    for sizes in ({"a": 40, "b": 70, "c": 100, "d": 10}, {"a": 500, "b": 3, "c": 5, "d": 200}, {"a": 9, "b": 9, "c": 9, None: 9}):
+        weight, left, full = dict(zip(sizes, (1, 2, 3, 1))), sum(sizes.values()), {}
+        while over := {s: 3 * n for s, n in sizes.items() if s not in full and left * weight[s] / sum(w for x, w in weight.items() if x not in full) > 3 * n}:
+            full |= over
+            left = sum(sizes.values()) - sum(full.values())
+        expected = {s: full.get(s, left * weight[s] / sum(w for x, w in weight.items() if x not in full)) for s in sizes}
+        docs = spark.createDataFrame([(k, "w " * n, s) for k, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+        assert {r["source"]: round(r["target"], 6) for r in mix_sources(docs).collect()} == {s: round(t, 6) for s, t in expected.items()}
     assert mix_sources(odd).count() == odd.count() and mix_sources(none).count() == 0
     order = [r["position"] for r in training_order(mix_sources(odd)).collect()]
     assert order == sorted(order)
@@ -68,6 +78,13 @@ def test_urls_follow_the_longest_rule(spark):
         assert (got[k]["host"], got[k]["path"], got[k]["rule"], got[k]["verdict"]) == (host, path, *(max(fits)[1:] if fits else (None, "allow")))
 
 
+def test_urls_of_a_large_host_are_swept_in_parts(spark):
+    rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/1", "allow"), ("org", "/", "block")], "host string, path string, verdict string")
+    pages = spark.range(500).selectExpr("id AS page_id", "concat('http://', if(id % 3 = 0, 'a', 'b'), '.net/', id) AS url")
+    got = {tuple(r) for r in judge_urls(pages, rules, per_sweep=20).select("page_id", "rule").collect()}
+    assert got == {(k, "a.net/1" if k % 3 == 0 and str(k)[0] == "1" else "net/") for k in range(500)}
+
+
 def test_pseudonyms_keep_format_and_links(spark, odd):
     # Made-up personal data; the second card number has a wrong check digit.
     text = "card 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112; 10.0.0.7 born 1980-02-29, 31.12.1999, 2021-02-30, ann.lee9@example.org +1 (212) 555-0199 123-45-6789"
@@ -98,6 +115,24 @@ def test_links_between_fingerprints_are_exact():
     assert got.tolist() == root
 
 
+def test_shards_lose_no_links(spark):
+    random = np.random.default_rng(4)
+    points = random.integers(0, 1 << 64, 600, np.uint64)
+    for part in range(100, 600, 100):  # chains of close fingerprints
+        points[part : part + 100] = points[part - 100 : part] ^ (np.uint64(1) << random.integers(0, 64, 100).astype(np.uint64))
+    values = np.unique(points.view(np.int64))
+    prints = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+
+    def groups(shard_size):
+        found = {v: {v} for v in values.tolist()}
+        for node, root in group_fingerprints(prints, Workspace(spark), 4, shard_size, sample=40).collect():
+            found.setdefault(("group", root), set()).add(node)
+        return {frozenset(g) for g in found.values() if len(g) > 1}
+
+    whole = groups(1 << 15)
+    assert len(whole) == 100 and groups(30) == whole
+
+
 def test_near_duplicates(spark, odd, none):
     found = ["a", "b", "c", "d", "e"]
     hashes = [xxhash.xxh64_intdigest(" ".join(found[k : k + 4]), 42) for k in range(2)]
@@ -120,6 +155,37 @@ def test_reordered_benchmark_passages_are_found(spark, odd, none):
     assert decontaminate(odd, items.limit(0)).count() == odd.count() and decontaminate(none, items).count() == 0
 
 
+def test_tiles_equal_a_plain_search(spark):
+    random, texts = np.random.default_rng(8), []
+    items = [[f"w{n}" for n in random.integers(0, 12, 14 + k)] for k in range(12)]
+    for k in range(60):  # made up of pieces of items, with repeats
+        pieces = [items[i][a : a + 9] for i, a in random.integers(0, 8, (4, 2))]
+        texts.append(sum(pieces, []))
+
+    def tiled(doc, item, least=5):
+        """Marks the longest common run of unmarked words, the first in document and item, until none is left."""
+        free, tiles = [[True] * len(doc), [True] * len(item)], 0
+        while True:
+            best = (least - 1, 0, 0)
+            for j in range(len(item)):
+                for i in range(len(doc)):
+                    n = 0
+                    while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] and free[0][i + n] and free[1][j + n]:
+                        n += 1
+                    best = max(best, (n, -i, -j))
+            if best[0] < least:
+                return free[1].count(False) / len(item), tiles
+            tiles += 1
+            for k in range(best[0]):
+                free[0][k - best[1]] = free[1][k - best[2]] = False
+
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], x["item_id"]): (x["coverage"], x["tiles"]) for r in with_leaks(docs, bench).collect() for x in r["leaks"]}
+    plain = {(d, i): t for d, doc in enumerate(texts) for i, item in enumerate(items) if (t := tiled(doc, item))[0] >= 0.6}
+    assert len(plain) > 20 and got == plain
+
+
 def test_benchmark_blocks_are_searched_one_at_a_time(spark, odd):
     items = spark.createDataFrame([(k, f"{PASSAGE} {k}") for k in range(6)], "item_id long, text string")
     split, whole = with_leaks(odd, items, block_chars=250), with_leaks(odd, items)
@@ -144,6 +210,7 @@ def test_suffix_arrays_and_removed_passages(spark, odd, none):
             seen.add(data[at : at + 100])
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         assert (got[k]["n_bytes"], got[k]["n_removed"], got[k]["kept_sha256"]) == (len(data), gone.sum(), hashlib.sha256(kept).hexdigest())
+        assert got[k]["n_spans"] == (np.diff(gone.astype(int), prepend=0) == 1).sum()
     assert remove_repeats(odd, Workspace(spark)).count() == odd.count() and remove_repeats(none, Workspace(spark)).count() == 0
 
 
@@ -155,6 +222,10 @@ def test_neighbours_and_signatures(spark, odd, none):
         third, following = len(text) // 3, texts[(k - 1) % 40]
         assert got[k]["edited_sha256"] == hashlib.sha256((text[: len(text) - third] + following[:third]).encode()).hexdigest()
         assert got[k]["near_next"] == likeness(signatures(text), signatures(following))
+    # Rows without an id come last: the smallest id is followed by them, and the last of them by the largest id.
+    mixed = spark.createDataFrame([*texts.items(), (None, PASSAGE)], "doc_id long, text string")
+    ends = {r["doc_id"]: r["near_next"] for r in compare_neighbours(mixed, 6).where("doc_id IS NULL OR doc_id = 1").collect()}
+    assert ends[None] == likeness(signatures(PASSAGE), signatures(texts[39])) and ends[1] == likeness(signatures(texts[1]), signatures(texts[0]))
     assert compare_neighbours(odd, 4).count() == odd.count() and compare_neighbours(none, 4).count() == 0
 
 
@@ -207,6 +278,15 @@ def test_lattice_sums_over_all_segmentations(spark, odd, none):
     assert isclose(lattice.score("abc"), np.log(paths * p[""]))
     got = score_documents(odd, id_fold(1), vocabulary_file(), Workspace(spark), common=5).toPandas()
     assert len(got) == odd.count() and (got["score"] < 0).all() and (got["n_known"] <= got["n_tokens"]).all()
+    train, base = Counter(), {}
+    rows = [(r["doc_id"], [*re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").lower()), ""]) for r in odd.collect()]
+    for k, found in rows:
+        train.update(found if k is None or crc32(str(k).encode()) % 5 != 1 else [])
+    n, v = train.total(), len(train)
+    for k, found in rows:
+        base.setdefault(k, set()).add(round(sum(log10((train[w] + 0.5) / (n + 0.5 * (v + 1))) for w in found), 6))
+    for r in got.itertuples():
+        assert round(r.base_score, 6) in base[None if r.doc_id != r.doc_id else r.doc_id]
     assert score_documents(none, id_fold(1), vocabulary_file(), Workspace(spark)).count() == 0
 
 
