@@ -85,7 +85,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     sizes = lookups.groupBy("_zone").agg(F.count("*").alias("_n"))
     sweeps = events.groupBy("_zone").agg(F.count("*").alias("_rules")).join(sizes, "_zone")
     sweeps = sweeps.select("_zone", F.ceil(F.col("_n") / F.greatest("_rules", F.lit(per_sweep))).cast("int").alias("_sweeps"))
-    lookups = lookups.join(sweeps, "_zone").select(
+    # A hot domain's URLs meet the number of its sweeps in many tasks.
+    dealt = sweeps.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    lookups = lookups.withColumn("_part", F.pmod(F.hash("_h", "_p"), F.lit(64))).join(dealt, ["_zone", "_part"]).select(
         "_zone",
         F.concat("_zone", F.lit("|"), "_p").cast("binary").alias("_key"),
         F.lit(1).alias("_kind"),
