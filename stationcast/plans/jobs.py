@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.ml import explain, models
+from stationcast.ml import analogues, explain, models
 from stationcast.ml.models import default_settings
-from stationcast.operators import cleaning, climate, filling, labels, metrics, panel, quality, split, versions
+from stationcast.operators import cleaning, climate, filling, labels, metrics, panel, quality, relevance, split, versions
 from stationcast.plans import evaluation, forecasting
 from stationcast.plans.forecasting import ForecastJob
 from stationcast.sources import tables
+from stationcast.sources.text_delivery import land_station_files
+from stationcast.sources.workspace import Workspace
 from stationcast.streaming.station_table import StationDayTable
 
 # Point in time for the as-of panel: files issued up to then count.
@@ -357,6 +359,28 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         return forecasting.model_report(job, default_settings("decision_tree"), "decision_tree")
 
 
+def forecast_from_text_files(spark: SparkSession, files: str, manifest: DataFrame | None = None, k: int = 3) -> DataFrame:
+    """Forecast classes straight from a folder of station text files: land them as tables, build the
+    supervised table, fit the tree, and return rows and metrics of both sides of the split."""
+    folder = land_station_files(spark, files, manifest=manifest)
+    with ForecastJob(spark, folder) as job:
+        report = forecasting.model_report(job, default_settings("decision_tree", k=k), "decision_tree")
+        sizes = job.split.groupBy("split").agg(F.count("*").alias("n_rows"))
+        return job.ws.write(report.join(sizes, "split").select("model", "split", "n_rows", *metrics.METRIC_COLUMNS), "text_file_metrics")
+
+
+def analogue_day_forecast(spark: SparkSession, data_dir: str, cut_date: str = OUT_OF_TIME_CUT, n: int = 10) -> DataFrame:
+    """Recent days' classes as forecast by the most similar past days, with those days as the reason."""
+    job = ForecastJob(spark, data_dir)
+    return analogues.analogue_forecasts(job.supervised, job.ws, cut_date, n)
+
+
+def measure_relevance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the 39 delivered measures tells about the next day's class, to check the choice of features."""
+    panel_of_all = relevance.all_measures(_records(spark, data_dir), tables.deliveries(spark, data_dir))
+    return relevance.measure_relevance(panel_of_all, tables.read_table(spark, data_dir, "field_codes"), Workspace(spark, name="relevance"))
+
+
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with ForecastJob(spark, data_dir) as job:
         return forecasting.comparison_report(job)

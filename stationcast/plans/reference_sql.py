@@ -435,3 +435,49 @@ donors AS (
 SELECT g.STN, g.Date, g.measure, r.value, r.donor, r.distance_km
 FROM cells g LEFT JOIN donors r ON r.STN = g.STN AND r.Date = g.Date AND r.measure = g.measure AND r.k = 1
 WHERE g.value IS NULL"""
+
+_DELIVERED = FIELD_CODES[2:]
+
+MEASURE_INFORMATION = f"""WITH typed AS (
+  SELECT * FROM (
+    SELECT file_id, line_no, NULLIF({_trim('STN')}, '') AS STN, {_day('Date')} AS Date,
+           {', '.join(f'{_num(m)} AS {m}' for m in _DELIVERED)}
+    FROM day_records) t
+  WHERE STN IS NOT NULL AND Date IS NOT NULL
+),
+ranked AS (
+  SELECT t.*, ROW_NUMBER() OVER (
+           PARTITION BY t.STN, t.Date
+           ORDER BY (d.issued IS NOT NULL) DESC, d.issued DESC, t.file_id DESC, t.line_no DESC) AS rn
+  FROM typed t LEFT JOIN deliveries d ON d.file_id = t.file_id
+),
+cur AS (SELECT * REPLACE (CASE WHEN RH >= 0 THEN RH END AS RH) FROM ranked WHERE rn = 1),
+days AS (
+  SELECT RH AS today, {', '.join(f'lag({m}) OVER w AS {m}' for m in _DELIVERED)}
+  FROM cur WINDOW w AS (PARTITION BY STN ORDER BY Date)
+),
+examples AS (
+  SELECT * FROM (UNPIVOT days ON {', '.join(_DELIVERED)} INTO NAME measure VALUE before) u WHERE today IS NOT NULL
+),
+-- The cut j of k is the value at rank j * n / k, rounded up.
+sorted AS (
+  SELECT measure, list(today ORDER BY today) AS t, list(before ORDER BY before) AS b, count(*) AS n
+  FROM examples GROUP BY measure
+),
+cuts AS (
+  SELECT measure, n, list_distinct([t[(j * n + 2) // 3] for j in range(1, 3)]) AS t_cuts,
+         list_distinct([b[(j * n + 9) // 10] for j in range(1, 10)]) AS b_cuts
+  FROM sorted
+),
+labelled AS (
+  SELECT e.measure, len([c for c in t_cuts if c <= today]) AS a, len([c for c in b_cuts if c <= before]) AS b, n
+  FROM examples e JOIN cuts c ON c.measure = e.measure
+),
+shares AS (SELECT measure, a, b, count(*) / any_value(n) AS p FROM labelled GROUP BY measure, a, b),
+parts AS (
+  SELECT measure, p, SUM(p) OVER (PARTITION BY measure, a) AS pa, SUM(p) OVER (PARTITION BY measure, b) AS pb FROM shares
+),
+bits AS (SELECT measure, SUM(p * log2(p / (pa * pb))) AS information FROM parts GROUP BY measure)
+SELECT f.code AS measure, f.description, COALESCE(c.n, 0) AS n_rows, i.information
+FROM field_codes f LEFT JOIN cuts c ON c.measure = f.code LEFT JOIN bits i ON i.measure = f.code
+WHERE f.position BETWEEN 3 AND 41"""

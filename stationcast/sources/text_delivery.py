@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.sources.tables import record_columns
+from stationcast.sources.tables import DELIVERY_SCHEMA, record_columns
 from stationcast.sources.workspace import Workspace
 from stationcast.spec import FIELD_CODES
 
 
-def land_station_files(spark: SparkSession, paths: str | list[str], space: Workspace | None = None) -> str:
+def land_station_files(spark: SparkSession, paths: str | list[str], space: Workspace | None = None,
+                       manifest: DataFrame | None = None) -> str:
     """Write text files as `day_records` and `deliveries` tables; returns their folder.
 
     Files are comma-separated with 41 fields and no header; lines that start with '#' are comments.
-    They are numbered by name, so of two files with the same station and day the later name counts.
-    `line_no` is the line's place in its file, comments and empty lines included. Issue times and
-    periods are unknown and left NULL.
+    `line_no` is the line's place in its file, comments and empty lines included. A file whose first
+    record has another number of fields is refused with a ValueError.
+
+    `manifest` is a `deliveries` table that gives files their ids, issue times and periods by `file_name`.
+    Files that it does not list are numbered by name, below the ids of the others, and their issue times and periods
+    are NULL; so of two such files with the same station and day the later name counts.
     """
     space = space or Workspace(spark, name="text-files")
     # Written first, so that the positions below are read, not worked out again in another order.
@@ -33,28 +37,37 @@ def land_station_files(spark: SparkSession, paths: str | list[str], space: Works
     blocks = lines.groupBy("path", "block").agg(F.min("pos").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    files = space.write(_numbered(blocks.select("path").distinct()), "files")
+    data = lines.where((F.length("value") > 0) & ~F.col("value").startswith("#"))
+    _refuse_other_layouts(data)
+    files = space.write(_identified(blocks.select("path").distinct(), manifest), "files")
     records = (
-        lines.where((F.length("value") > 0) & ~F.col("value").startswith("#"))
+        data
         .join(blocks.join(files, "path").select("path", "block", "first", "before", "file_id"), ["path", "block"])
         .withColumn("line_no", F.col("pos") - F.col("first") + F.col("before") + 1)
         .withColumn("_fields", F.from_csv("value", ", ".join(f"{code} string" for code in FIELD_CODES), {"mode": "PERMISSIVE"}))
         .select("file_id", "line_no", "_fields.*")
     )
     space.write(records.select(*record_columns()), "day_records.parquet")
-    unknown = {"issued": "timestamp_ntz", "period_start": "date", "period_end": "date"}
-    space.write(
-        files.select(
-            "file_id",
-            F.element_at(F.split("path", "/"), -1).alias("file_name"),
-            F.lit("history").alias("kind"),
-            *[F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()],
-        ),
-        "deliveries.parquet",
-    )
+    space.write(files.select(*DELIVERY_SCHEMA.fieldNames()), "deliveries.parquet")
     return space.root
 
 
-def _numbered(files: DataFrame) -> DataFrame:
-    """Files numbered from 1 by path; one row a file, so a single ordered step does."""
-    return files.withColumn("file_id", F.row_number().over(Window.orderBy("path")).cast("long"))
+def _refuse_other_layouts(data: DataFrame) -> None:
+    commas = F.regexp_replace(F.regexp_replace("value", '"[^"]*"', ""), "[^,]", "")
+    first = data.groupBy("path").agg(F.min_by(F.length(commas) + 1, F.struct("block", "pos")).alias("width"))
+    refused = first.where(F.col("width") != len(FIELD_CODES)).orderBy("path").limit(10).collect()
+    if refused:
+        listed = ", ".join(f"{r.path} ({r.width})" for r in refused)
+        raise ValueError(f"the first record must have {len(FIELD_CODES)} fields, but has not in: {listed}")
+
+
+def _identified(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """Files with the columns of `deliveries`. There is one row a file, so a single ordered step numbers them."""
+    number = F.row_number().over(Window.orderBy("path")).cast("long")
+    files = files.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), number.alias("number"))
+    if manifest is None:
+        unknown = {f.name: F.lit(None).cast(f.dataType) for f in DELIVERY_SCHEMA if f.name not in ("file_name", "file_id", "kind")}
+        return files.withColumn("file_id", F.col("number")).withColumn("kind", F.lit("history")).withColumns(unknown)
+    listed = files.join(manifest.select(*DELIVERY_SCHEMA.fieldNames()), "file_name", "left")
+    return listed.withColumns({
+        "file_id": F.coalesce("file_id", F.col("number") - (1 << 40)), "kind": F.coalesce("kind", F.lit("history"))})

@@ -53,6 +53,7 @@ CASES = [
     (jobs.gap_filled_dataset, R.GAP_FILLED_SUPERVISED),
     (jobs.wet_dry_spells, R.WET_DRY_RUNS),
     (jobs.nearest_station_fill, R.NEAREST_DELIVERED_VALUES),
+    (jobs.measure_relevance_report, R.MEASURE_INFORMATION),
 ]
 
 
