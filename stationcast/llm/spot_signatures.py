@@ -38,6 +38,8 @@ ANCHORS = frozenset(
 # More content words in a row than this are a stretch without anchors.
 STRETCH = 8
 SKETCH = 16
+# Sets of one class that are compared with another class together.
+_MEMBERS = 1000
 _tokens = re.compile(r"\w+").findall
 
 
@@ -181,9 +183,11 @@ def _rare_signatures(sets: DataFrame, at_least: float) -> DataFrame:
 
 
 def _may_be_alike(a: str, b: str, at_least: float) -> Column:
-    """Whether sets whose first common signature has these sizes and places can reach `at_least`."""
+    """Whether different sets whose first common signature has these sizes and places can reach `at_least`."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     most = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place")) + 1
+    # Different sets of one size differ in a signature at least.
+    most = F.least(most, size_a - (size_a == size_b).cast("int"))
     return most / (size_a + size_b - most) >= at_least
 
 
@@ -210,7 +214,8 @@ def near_copies(docs: DataFrame, space: Workspace, at_least: float = 0.8) -> Dat
     rows are all returned, and null ids are ignored in `copy_class` (null if a class has no other).
 
     Sets are first compared with one set for each signature they share. That joins most members of
-    a large class, and only sets that are still apart are then compared in pairs.
+    a large class, and only sets that are still apart are then compared in pairs. Members of a class
+    travel in lists of about `_MEMBERS`, however large the class is.
     """
     marked = space.write(_with_sets(docs.drop("copy_class")), "signatures")
     sets = space.write(marked.groupBy("_set").agg(F.first("_signatures").alias("_signatures")), "signature-sets")
@@ -225,7 +230,10 @@ def near_copies(docs: DataFrame, space: Workspace, at_least: float = 0.8) -> Dat
     roots = connected_components(links, space, "first-groups").withColumnRenamed("node", "_set")
     rooted = rare.join(roots, "_set", "left").withColumn("root", F.coalesce("root", "_set"))
     kind = ["signature", "size", "place"]
-    groups = space.write(rooted.groupBy(*kind, "root").agg(F.collect_list("_set").alias("members")), "apart")
+    rooted = space.write(rooted, "rooted-signatures")
+    lists = rooted.groupBy(*kind, "root").agg(F.ceil(F.count(F.lit(1)) / _MEMBERS).alias("lists"))
+    dealt = rooted.join(lists, [*kind, "root"]).withColumn("list", F.pmod(F.xxhash64("_set"), "lists"))
+    groups = space.write(dealt.groupBy(*kind, "root", "list").agg(F.collect_list("_set").alias("members")), "apart")
     kinds = groups.select(*kind).distinct()
     fits = kinds.alias("x").join(kinds.alias("y"), "signature").where(_may_be_alike("x", "y", at_least))
     fits = fits.where("(x.size, x.place) <= (y.size, y.place)")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from stationcast.llm import spot_signatures
 from stationcast.llm.decontaminate import decontaminate, with_leaks
 from stationcast.llm.lattice_lm import Lattice, score_documents, vocabulary_file
 from stationcast.llm.mixing import mix_sources, training_order
@@ -247,7 +248,24 @@ def test_fingerprints_tell_sets_apart():
     assert sketch(found) == sketch(frozenset(sorted(found, reverse=True))) != sketch(found - {100} | {101})
 
 
-def test_near_copies_anywhere_are_found(spark, odd, none):
+def test_large_and_small_groups_get_their_first_document(spark):
+    random = np.random.default_rng(6)
+    texts = [" ".join(f"w{n}" for n in random.integers(0, 5000, 12)) for _ in range(1500)]
+    texts += [f"{LONG} end{k}" for k in range(200)] + texts[:20]
+    bits = np.array([simhash(t) & (2**64 - 1) for t in texts], np.uint64)
+    expected, before = np.arange(len(texts)), None
+    close = np.bitwise_count(bits[:, None] ^ bits) <= 4
+    while before is None or (expected != before).any():
+        before, expected = expected, np.where(close, expected, len(texts)).min(1)
+    sizes = np.unique(expected, return_counts=True)[1]
+    assert sizes.max() > 100 and (sizes == 1).sum() > 1000 and len(np.unique(bits)) > 1000
+    got = near_duplicate_groups(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), Workspace(spark)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(expected.tolist()))
+
+
+@pytest.mark.parametrize("members", [1000, 2])
+def test_near_copies_anywhere_are_found(spark, odd, none, monkeypatch, members):
+    monkeypatch.setattr(spot_signatures, "_MEMBERS", members)
     random, texts = np.random.default_rng(5), []
     # Made-up texts: copies with some words changed, and pages that share a long frame.
     for k in range(240):
