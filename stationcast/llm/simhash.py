@@ -192,8 +192,14 @@ def near_duplicate_groups(docs: DataFrame, space: Workspace, shingle: int = 4, m
     rooted = first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "_first", F.coalesce("root", "fingerprint").alias("_root")
     )
-    smallest = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    named = rooted.join(smallest, "_root").select("fingerprint", "component_id", "_root")
+    rooted = space.write(rooted, "rooted-fingerprints")
+    groups = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"), F.count(F.lit(1)).alias("_n"))
+    groups = space.write(groups, "groups")
+    # Fewer than a thousand groups can hold over a thousandth of the fingerprints each, so every task can
+    # have those, and no large group has to meet in one task.
+    large = F.broadcast(groups.where(F.col("_n") * 1000 > rooted.count()).drop("_n"))
+    small = rooted.join(large, "_root", "left_anti").join(groups.drop("_n"), "_root")
+    named = rooted.join(large, "_root").unionByName(small).select("fingerprint", "component_id", "_root")
     return prints.join(named, "fingerprint")
 
 
