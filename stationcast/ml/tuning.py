@@ -2,10 +2,10 @@
 
 The hold-out is a key hash (as the train/test split), drawn once. The labeller and packer do
 not depend on any tuned setting, so they are fitted once on the fitting rows (validation rows
-never reach the cuts) and their output is cached and shared by every candidate. Every candidate is
-fitted by Spark ML's own classifier; fits run concurrently from a small thread pool, each being
-distributed jobs. All candidates are then scored in one pass over the validation rows and one
-aggregation.
+never reach the cuts) and their output is cached and shared by every candidate. Models are fitted
+by Spark ML's own classifier, once for all candidates that lead to the same model; fits run
+concurrently from a small thread pool, each being distributed jobs. All models are then scored in one
+pass over the validation rows and one aggregation.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationcast.ml import explain, models
 from stationcast.ml.models import (
+    VECTOR_COL,
     ModelSettings,
     SingleClassError,
     check_settings,
@@ -29,6 +31,7 @@ from stationcast.ml.models import (
     stable_layout,
 )
 from stationcast.operators.split import holdout_split
+from stationcast.sources.workspace import Workspace
 from stationcast.spec import DEFAULT_SPEC, PanelSpec
 
 # Tuned axes, each in its setting name; candidates are numbered from 0 with the last axis varying fastest.
@@ -84,16 +87,15 @@ def grid_search(
     fit_rows = stable_layout(roles.where(F.col("_role") == "fit").drop("_role"), partitions, spec)
     val_rows = roles.where(F.col("_role") == "validate").drop("_role")
     prep = label_feature_pipeline(base, spec).fit(fit_rows)
-    fit_l = prep.transform(fit_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    val_l = prep.transform(val_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    fit_l = prep.transform(fit_rows).select(spec.label, VECTOR_COL).persist(StorageLevel.MEMORY_AND_DISK)
+    val_l = prep.transform(val_rows).select(spec.label, VECTOR_COL)
     try:
         counts = class_counts_of(fit_l, spec)
         if len(counts) < 2:
             raise SingleClassError(f"fitting rows hold {len(counts)} class(es); at least two are needed")
-        accuracies = _accuracies(settings, fit_l, val_l, spec, parallelism)
+        accuracies = _accuracies(settings, prep, fit_l, val_l, spec, parallelism)
     finally:
         fit_l.unpersist()
-        val_l.unpersist()
 
     best_index = max(range(len(settings)), key=lambda i: (accuracies[i], -i))
     spark = train_rows.sparkSession
@@ -108,16 +110,50 @@ def grid_search(
     return SearchResult(candidates, best, best_index, model)
 
 
-def _accuracies(settings: list[ModelSettings], fit_l: DataFrame, val_l: DataFrame, spec: PanelSpec, parallelism: int) -> list[float]:
-    """Hold-out accuracy of each candidate; one number per candidate reaches the driver."""
+def _fit_group(group: list[int], settings: list[ModelSettings], prep: PipelineModel, fit_l: DataFrame,
+               spec: PanelSpec, space: Workspace) -> list[tuple[list[int], Model]]:
+    """Fitted classifiers for candidates that differ only in depth and minimum gain, each with the
+    candidates it stands for.
+
+    Both limits only cut a tree short. So if a fitted model is no deeper than a stricter candidate allows,
+    and none of its splits gains less than that candidate asks for, fitting that candidate gives the same model.
+    """
+    left, fitted = sorted(group, key=lambda i: (-settings[i].max_depth, settings[i].min_info_gain)), []
+    while left:
+        s = settings[left[0]]
+        model = classifier(s, spec).fit(fit_l)
+        same = left[:1]
+        if len(left) > 1:
+            whole = PipelineModel(stages=[*prep.stages, model])
+            path = models.save(whole, space.path(f"candidate-{left[0]}"))
+            gain = explain.node_table(fit_l.sparkSession, whole, path).where("feature IS NOT NULL").agg(F.min("gain")).first()[0]
+            depth = max(tree.depth for tree in getattr(model, "trees", [model]))
+            same += [i for i in left[1:] if depth <= settings[i].max_depth <= s.max_depth
+                     and s.min_info_gain <= settings[i].min_info_gain and (gain is None or settings[i].min_info_gain <= gain)]
+        fitted.append((same, model))
+        left = [i for i in left if i not in same]
+    return fitted
+
+
+def _accuracies(settings: list[ModelSettings], prep: PipelineModel, fit_l: DataFrame, val_l: DataFrame,
+                spec: PanelSpec, parallelism: int) -> list[float]:
+    """Hold-out accuracy of each candidate; one number per model reaches the driver."""
+    groups: dict = {}
+    for i, s in enumerate(settings):
+        # Boosting rounds build on each other, and features drawn per split depend on the other splits.
+        alone = s.kind == "boosted_trees" or (s.kind == "random_forest" and s.feature_subset_strategy != "all")
+        groups.setdefault(i if alone else s.with_(max_depth=0, min_info_gain=0.0), []).append(i)
+    space = Workspace(fit_l.sparkSession, name="grid-search")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(lambda s: classifier(s, spec).fit(fit_l), settings))
+        fitted = [f for some in pool.map(lambda g: _fit_group(g, settings, prep, fit_l, spec, space), groups.values()) for f in some]
     scored = val_l
-    for i, model in enumerate(fitted):
-        model.setPredictionCol(f"_p{i}").setRawPredictionCol("").setProbabilityCol("")
+    for k, (_, model) in enumerate(fitted):
+        model.setPredictionCol(f"_p{k}").setRawPredictionCol("").setProbabilityCol("")
         scored = model.transform(scored)
-    hits = [F.avg((F.col(f"_p{i}") == F.col(spec.label)).cast("double")) for i in range(len(fitted))]
-    return [float(x or 0.0) for x in scored.agg(*hits).first()]
+    hits = [F.avg((F.col(f"_p{k}") == F.col(spec.label)).cast("double")) for k in range(len(fitted))]
+    shares = scored.agg(*hits).first()
+    by_candidate = {i: float(share or 0.0) for (same, _), share in zip(fitted, shares) for i in same}
+    return [by_candidate[i] for i in range(len(settings))]
 
 
 def leaderboard(candidates: DataFrame, n: int = 10) -> DataFrame:

@@ -33,6 +33,22 @@ def test_candidates_score_as_models_fitted_on_their_own(job):
         assert r.accuracy == pytest.approx(evaluator.evaluate(model.transform(roles.where("_role = 'validate'"))))
 
 
+@pytest.mark.parametrize("kind", GRIDS)
+def test_candidates_with_the_same_model_share_one_fit(job, kind, monkeypatch):
+    axes = {"max_depth": [1, 2, 3], "min_info_gain": [0.0, 0.005, 0.01, 0.02, 0.9]}
+    base, fits = default_settings(kind, num_trees=3, min_instances_per_node=20), []
+    monkeypatch.setattr(tuning, "classifier", lambda s, spec: fits.append(s) or models.classifier(s, spec))
+    result = tuning.grid_search(job.train, base, axes, 0.8)
+    assert len(fits) == len(set(fits)) < 15
+    roles = holdout_split(job.train, 0.8, 42)
+    fit_rows = models.stable_layout(roles.where("_role = 'fit'"), None).persist()
+    for r in result.candidates.collect():
+        model = models.fit_laid_out(fit_rows, base.with_(max_depth=r.max_depth, min_info_gain=r.min_info_gain))
+        right = F.avg((F.col("WetDry") == F.col("prediction")).cast("double"))
+        assert r.accuracy == pytest.approx(model.transform(roles.where("_role = 'validate'")).agg(right).first()[0])
+    fit_rows.unpersist()
+
+
 @pytest.mark.parametrize("kind", GRIDS)
 def test_tuning_report_writes_every_table(job, kind):
     axes, _, size = GRIDS[kind]
