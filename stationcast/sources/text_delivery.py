@@ -39,10 +39,13 @@ def land_station_files(spark: SparkSession, paths: str | list[str], space: Works
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     data = lines.where((F.length("value") > 0) & ~F.col("value").startswith("#"))
     _refuse_other_layouts(data)
+    blocks = space.write(blocks, "blocks")
     files = space.write(_identified(blocks.select("path").distinct(), manifest), "files")
+    # Written, so that Spark knows how small it is and sends it to the lines, not the lines to it.
+    places = space.write(blocks.join(files, "path").select("path", "block", "first", "before", "file_id"), "places")
     records = (
         data
-        .join(blocks.join(files, "path").select("path", "block", "first", "before", "file_id"), ["path", "block"])
+        .join(places, ["path", "block"])
         .withColumn("line_no", F.col("pos") - F.col("first") + F.col("before") + 1)
         .withColumn("_fields", F.from_csv("value", ", ".join(f"{code} string" for code in FIELD_CODES), {"mode": "PERMISSIVE"}))
         .select("file_id", "line_no", "_fields.*")
