@@ -42,33 +42,47 @@ def _with_metrics(scored: DataFrame, keys: list[str], *more) -> DataFrame:
     return counted.join(metrics.metrics_by_group(scored.where("prediction IS NOT NULL"), group=keys), keys, "left")
 
 
-def lead_time_examples(panel: DataFrame, leads: Sequence[int], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Days with a known target, once for each lead whose day before has all measures: `lead_days` and
-    the columns of the supervised table, with the measures of exactly that many days earlier.
+def days_with_leads(panel: DataFrame, leads: Sequence[int], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Days with a known target and, as `lead_<h>`, the measures of exactly `h` days earlier if all are present.
 
     All leads come from one shuffle and sort: each is a window frame of a single calendar day.
     """
     complete = reduce(lambda a, b: a & b, [F.col(m).isNotNull() for m in spec.measures])
     day = F.struct(F.col(spec.time).alias(spec.lag_time), *[F.col(m).alias(spec.lag_name(m)) for m in spec.measures])
     by_day = Window.partitionBy(spec.entity).orderBy(F.unix_date(spec.time))
-    earlier = [F.struct(F.lit(h).alias("lead_days"), F.first(F.when(complete, day)).over(by_day.rangeBetween(-h, -h)).alias("then")) for h in leads]
-    exploded = panel.select(spec.entity, spec.time, spec.target, F.array(*earlier).alias("_e")).where(F.col(spec.target).isNotNull())
-    return exploded.select("*", F.explode("_e").alias("e")).where("e.then IS NOT NULL").select(
-        "e.lead_days", spec.time, spec.entity, "e.then.*", spec.target)
+    earlier = [F.first(F.when(complete, day)).over(by_day.rangeBetween(-h, -h)).alias(f"lead_{h}") for h in leads]
+    return panel.select(spec.time, spec.entity, spec.target, *earlier).where(F.col(spec.target).isNotNull())
+
+
+def examples_of_lead(days: DataFrame, lead: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The examples of one lead: `lead_days` and the columns of the supervised table."""
+    return days.where(F.col(f"lead_{lead}").isNotNull()).select(
+        F.lit(lead).alias("lead_days"), spec.time, spec.entity, f"lead_{lead}.*", spec.target)
+
+
+def lead_time_examples(panel: DataFrame, leads: Sequence[int], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The examples of all leads, one below the other."""
+    days = days_with_leads(panel, leads, spec)
+    return reduce(DataFrame.unionByName, [examples_of_lead(days, lead, spec) for lead in leads])
 
 
 def lead_time_report(job: ForecastJob, leads: Sequence[int] = range(1, 8)) -> DataFrame:
     """Metrics of the three-class tree for each lead time, each learned on its own training examples."""
     s = default_settings("decision_tree")
-    examples = train_test_split(lead_time_examples(job.current, leads), job.weights, job.seed)
-    examples = job.ws.write(examples, "lead_time_examples", partition_by=["lead_days"])
-    present = [r[0] for r in examples.select("lead_days").distinct().collect()]
+    # One row a day with a column for each lead: written as it comes, without sorting the examples by lead.
+    days = job.ws.write(days_with_leads(job.current, leads), "lead_time_days")
+    counts = days.agg(*[F.count(f"lead_{h}") for h in leads]).first()
+    present = [h for h, n in zip(leads, counts) if n]
+
+    def examples(lead: int) -> DataFrame:
+        return train_test_split(examples_of_lead(days, lead), job.weights, job.seed)
+
     if not present:
-        return _with_metrics(examples.selectExpr("lead_days", "split", "RH AS WetDry", "RH AS prediction"),
+        return _with_metrics(examples(leads[0]).selectExpr("lead_days", "split", "RH AS WetDry", "RH AS prediction"),
                              ["lead_days", "split"], F.count("*").alias("n_rows"))
 
     def forecast(lead: int) -> DataFrame:
-        rows = examples.where(F.col("lead_days") == lead)
+        rows = examples(lead)
         train = job.keep(models.stable_layout(rows.where("split = 'train'"), None))
         labeller = models.labeller(s)
         labeller = labeller.fit(train)

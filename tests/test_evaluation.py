@@ -132,3 +132,12 @@ def test_rings_hold_each_pair_once(spark):
     assert near == {("a", "b"), ("b", "a"), ("c", "d"), ("d", "c")}
     more = [(r.STN, r.donor) for r in stations_between(table, 25.0, 30000.0).collect()]
     assert len(more) == len(set(more)) == 30 - len(near) and not near & set(more)
+
+
+def test_lead_time_examples_are_stored_once_a_day(spark, small_dir):
+    with ForecastJob(spark, small_dir) as job:
+        report = evaluation.lead_time_report(job, (1, 3)).collect()
+        days = job.ws.read("lead_time_days")
+        assert days.count() == job.current.where("RH IS NOT NULL").count()
+        for lead in (1, 3):
+            assert sum(r.n_rows for r in report if r.lead_days == lead) == days.where(f"lead_{lead} IS NOT NULL").count() > 0
