@@ -3,18 +3,22 @@
 The hold-out is a key hash (as the train/test split), drawn once. The labeller and packer do
 not depend on any tuned setting, so they are fitted once on the fitting rows (validation rows
 never reach the cuts) and their output is cached and shared by every candidate. Models are fitted
-by Spark ML's own classifier, once for all candidates that lead to the same model; fits run
-concurrently from a small thread pool, each being distributed jobs. All models are then scored in one
-pass over the validation rows and one aggregation.
+by Spark ML's own classifier, once for all candidates that differ only in depth and minimum gain: a
+stricter candidate's trees are the fitted ones, cut short. Fits run concurrently from a small thread
+pool, each being distributed jobs. All candidates are then scored in one pass over the validation rows.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,50 +114,78 @@ def grid_search(
     return SearchResult(candidates, best, best_index, model)
 
 
-def _fit_group(group: list[int], settings: list[ModelSettings], prep: PipelineModel, fit_l: DataFrame,
-               spec: PanelSpec, space: Workspace) -> list[tuple[list[int], Model]]:
-    """Fitted classifiers for candidates that differ only in depth and minimum gain, each with the
-    candidates it stands for.
+def _leaf_votes(nodes: dict, s: ModelSettings) -> list[np.ndarray]:
+    """For every leaf of a fitted tree, left to right, the class shares it would give had the tree been grown
+    under the stricter depth and minimum gain of `s`.
 
-    Both limits only cut a tree short. So if a fitted model is no deeper than a stricter candidate allows,
-    and none of its splits gains less than that candidate asks for, fitting that candidate gives the same model.
+    Both limits only end branches early, and the learner joins two leaves of the same class.
     """
-    left, fitted = sorted(group, key=lambda i: (-settings[i].max_depth, settings[i].min_info_gain)), []
-    while left:
-        s = settings[left[0]]
-        model = classifier(s, spec).fit(fit_l)
-        same = left[:1]
-        if len(left) > 1:
-            whole = PipelineModel(stages=[*prep.stages, model])
-            path = models.save(whole, space.path(f"candidate-{left[0]}"))
-            gain = explain.node_table(fit_l.sparkSession, whole, path).where("feature IS NOT NULL").agg(F.min("gain")).first()[0]
-            depth = max(tree.depth for tree in getattr(model, "trees", [model]))
-            same += [i for i in left[1:] if depth <= settings[i].max_depth <= s.max_depth
-                     and s.min_info_gain <= settings[i].min_info_gain and (gain is None or settings[i].min_info_gain <= gain)]
-        fitted.append((same, model))
-        left = [i for i in left if i not in same]
-    return fitted
+
+    def below(i: int, depth: int) -> tuple[list, float | None]:
+        node = nodes[i]
+        shares = np.array(node["class_rows"]) / (sum(node["class_rows"]) or 1.0)
+        if node["left_id"] is None:
+            return [shares], node["prediction"]
+        (left, a), (right, b) = below(node["left_id"], depth + 1), below(node["right_id"], depth + 1)
+        if depth >= s.max_depth or node["gain"] < s.min_info_gain or (a is not None and a == b):
+            return [shares] * (len(left) + len(right)), node["prediction"]
+        return left + right, None
+
+    return below(0, 0)[0]
+
+
+def _fit_group(group: list[int], settings: list[ModelSettings], prep: PipelineModel, fit_l: DataFrame,
+               space: Workspace, spec: PanelSpec) -> tuple[Model, np.ndarray]:
+    """One classifier for candidates that differ only in depth and minimum gain, fitted under the loosest limits,
+    and what each of its leaves votes for under each candidate's limits: [tree, leaf, candidate, class]."""
+    loosest = settings[group[0]].with_(max_depth=max(settings[i].max_depth for i in group),
+                                       min_info_gain=min(settings[i].min_info_gain for i in group))
+    model = classifier(loosest, spec).fit(fit_l)
+    if loosest.kind == "boosted_trees":
+        return model, np.eye(model.numClasses)[None, :, None]
+    whole = PipelineModel(stages=[*prep.stages, model])
+    trees: dict = {}
+    for node in explain.class_rows(fit_l.sparkSession, whole, models.save(whole, space.path(f"candidate-{group[0]}"))).collect():
+        trees.setdefault(node["tree_id"], {})[node["node_id"]] = node
+    votes = np.zeros((len(trees), 2 ** loosest.max_depth, len(group), model.numClasses))
+    for t, nodes in trees.items():
+        for c, i in enumerate(group):
+            leaves = _leaf_votes(nodes, settings[i])
+            votes[t, : len(leaves), c] = leaves
+    return model, votes
 
 
 def _accuracies(settings: list[ModelSettings], prep: PipelineModel, fit_l: DataFrame, val_l: DataFrame,
                 spec: PanelSpec, parallelism: int) -> list[float]:
-    """Hold-out accuracy of each candidate; one number per model reaches the driver."""
-    groups: dict = {}
+    """Hold-out accuracy of each candidate; one number per candidate and task reaches the driver."""
+    by_limits: dict = {}
     for i, s in enumerate(settings):
         # Boosting rounds build on each other, and features drawn per split depend on the other splits.
         alone = s.kind == "boosted_trees" or (s.kind == "random_forest" and s.feature_subset_strategy != "all")
-        groups.setdefault(i if alone else s.with_(max_depth=0, min_info_gain=0.0), []).append(i)
-    space = Workspace(fit_l.sparkSession, name="grid-search")
+        by_limits.setdefault(i if alone else s.with_(max_depth=0, min_info_gain=0.0), []).append(i)
+    groups, space = list(by_limits.values()), Workspace(fit_l.sparkSession, name="grid-search")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = [f for some in pool.map(lambda g: _fit_group(g, settings, prep, fit_l, spec, space), groups.values()) for f in some]
-    scored = val_l
-    for k, (_, model) in enumerate(fitted):
-        model.setPredictionCol(f"_p{k}").setRawPredictionCol("").setProbabilityCol("")
-        scored = model.transform(scored)
-    hits = [F.avg((F.col(f"_p{k}") == F.col(spec.label)).cast("double")) for k in range(len(fitted))]
-    shares = scored.agg(*hits).first()
-    by_candidate = {i: float(share or 0.0) for (same, _), share in zip(fitted, shares) for i in same}
-    return [by_candidate[i] for i in range(len(settings))]
+        fitted = list(pool.map(lambda g: _fit_group(g, settings, prep, fit_l, space, spec), groups))
+    scored, leaves = val_l, []
+    for k, (model, _) in enumerate(fitted):
+        boosted = settings[groups[k][0]].kind == "boosted_trees"
+        model.setPredictionCol(f"_m{k}" if boosted else "").setLeafCol("" if boosted else f"_m{k}")
+        scored = model.setRawPredictionCol("").setProbabilityCol("").transform(scored)
+        leaf = vector_to_array(f"_m{k}") if settings[groups[k][0]].kind == "random_forest" else F.array(f"_m{k}")
+        leaves.append(leaf.alias(f"_m{k}"))
+    label, votes = spec.label, [v for _, v in fitted]
+
+    def count_hits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            actual = frame[label].to_numpy()[:, None]
+            for k, group in enumerate(groups):
+                leaf = np.array(frame[f"_m{k}"].tolist(), int)
+                total = sum(votes[k][t][leaf[:, t]] for t in range(leaf.shape[1]))
+                yield pd.DataFrame({"candidate": group, "hits": (total.argmax(axis=2) == actual).sum(axis=0), "n": len(frame)})
+
+    hits = scored.select(label, *leaves).mapInPandas(count_hits, "candidate int, hits long, n long")
+    shares = {r[0]: r[1] for r in hits.groupBy("candidate").agg(F.sum("hits") / F.sum("n")).collect()}
+    return [float(shares.get(i, 0.0)) for i in range(len(settings))]
 
 
 def leaderboard(candidates: DataFrame, n: int = 10) -> DataFrame:

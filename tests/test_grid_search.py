@@ -49,6 +49,14 @@ def test_candidates_with_the_same_model_share_one_fit(job, kind, monkeypatch):
     fit_rows.unpersist()
 
 
+@pytest.mark.parametrize("kind", GRIDS)
+def test_depth_and_gain_need_no_further_fits(job, kind, monkeypatch):
+    axes, fits = {"max_depth": [1, 3], "min_info_gain": [0.0, 0.01, 0.05], "min_instances_per_node": [5, 50]}, []
+    monkeypatch.setattr(tuning, "classifier", lambda s, spec: fits.append(s) or models.classifier(s, spec))
+    tuning.grid_search(job.train, default_settings(kind, num_trees=3), axes, 0.8)
+    assert sorted((s.max_depth, s.min_info_gain, s.min_instances_per_node) for s in fits) == [(3, 0.0, 5), (3, 0.0, 50)]
+
+
 @pytest.mark.parametrize("kind", GRIDS)
 def test_tuning_report_writes_every_table(job, kind):
     axes, _, size = GRIDS[kind]
