@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.text import station_code
@@ -70,27 +70,34 @@ def stations_between(positions: DataFrame, above_km: float, upto_km: float) -> D
 def nearest_station_values(panel: DataFrame, stations: DataFrame, space: Workspace, first_km: float = 25.0) -> DataFrame:
     """For each missing measure, the `value` of the nearest station (`donor`) that delivered it that day.
 
-    The search goes outwards in rings, each four times as wide as the last, with the gaps that are still
-    open; a ring's nearest donor is nearer than any beyond it. Ties go to the smaller code. Gaps without
-    a donor, and those of stations without a position, have NULLs.
+    The search goes outwards in rings, each four times as wide as the last, and within a ring from the nearest
+    stations to the farther ones, always with the gaps that are still open. So a gap meets few stations,
+    however densely they stand. Ties go to the smaller code. Gaps without a donor, and those of stations
+    without a position, have NULLs.
     """
-    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in FILLED])
-    cells = panel.select("STN", "Date", F.explode(measures).alias("m")).select("STN", "Date", "m.*")
-    cells = space.write(cells.withColumn("missing", F.col("value").isNull()), "cells")
+    missing = F.array_compact(F.array(*[F.when(F.col(m).isNull(), F.lit(m)) for m in FILLED]))
+    gaps = space.write(panel.select("STN", "Date", F.explode(missing).alias("measure")), "gaps")
     positions = space.write(station_positions(stations), "positions")
-    gaps, delivered = cells.where("missing").select("STN", "Date", "measure"), cells.where("NOT missing")
-    delivered = delivered.select(F.col("STN").alias("donor"), "Date", "measure", "value")
-    left, found, inner = gaps.join(positions, "STN", "left_semi"), [], -1.0
-    reach = first_km
-    while inner < EARTH_KM * 3.15:
-        pairs = space.write(stations_between(positions, inner, reach), f"pairs-{reach:.0f}")
-        if not pairs.isEmpty():
-            near = left.join(pairs, "STN").join(delivered, ["donor", "Date", "measure"])
-            best = near.groupBy("STN", "Date", "measure").agg(F.min(F.struct("distance_km", "donor", "value")).alias("b"))
-            found.append(space.write(best.select("STN", "Date", "measure", "b.value", "b.donor", "b.distance_km"), f"found-{reach:.0f}"))
-            left = space.write(left.join(found[-1], ["STN", "Date", "measure"], "left_anti"), f"left-{reach:.0f}")
-            if left.isEmpty():
-                break
+    delivered = panel.select(F.col("STN").alias("donor"), "Date", *FILLED)
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in FILLED])
+    wanted = F.filter(values, lambda v: v["value"].isNotNull() & F.array_contains("missing", v["measure"]))
+    by_distance = Window.partitionBy("STN").orderBy("distance_km", "donor")
+    left, found, inner, reach = gaps.join(positions, "STN", "left_semi"), [], -1.0, first_km
+    is_open = not left.isEmpty()
+    while is_open and inner < EARTH_KM * 3.15:
+        pairs = stations_between(positions, inner, reach).withColumn("place", F.row_number().over(by_distance))
+        pairs = space.write(pairs, f"pairs-{reach:.0f}")
+        most, done = pairs.agg(F.max("place")).first()[0] or 0, 0
+        while is_open and done < most:
+            upto = 8 * max(done, 1)
+            some = pairs.where((F.col("place") > done) & (F.col("place") <= upto)).drop("place")
+            days = left.groupBy("STN", "Date").agg(F.collect_list("measure").alias("missing"))
+            near = days.join(some, "STN").join(delivered, ["donor", "Date"])
+            near = near.select("STN", "Date", "distance_km", "donor", F.explode(wanted).alias("v"))
+            best = near.groupBy("STN", "Date", F.col("v.measure").alias("measure")).agg(F.min(F.struct("distance_km", "donor", "v.value")).alias("b"))
+            found.append(space.write(best.select("STN", "Date", "measure", "b.value", "b.donor", "b.distance_km"), f"found-{reach:.0f}-{upto}"))
+            left = space.write(left.join(found[-1], ["STN", "Date", "measure"], "left_anti"), f"left-{reach:.0f}-{upto}")
+            is_open, done = not left.isEmpty(), upto
         inner, reach = reach, 4 * reach
     out = gaps.withColumns({"value": F.lit(None).cast("double"), "donor": F.lit(None).cast("string"), "distance_km": F.lit(None).cast("double")})
     if found:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationcast.ml.models import default_settings
 from stationcast.ml.station_trees import predict_by_own_trees
-from stationcast.operators.filling import stations_between
+from stationcast.operators.filling import FILLED, nearest_station_values, stations_between
 from stationcast.plans import evaluation, jobs
 from stationcast.plans.forecasting import ForecastJob
 from stationcast.sources.workspace import Workspace
@@ -141,3 +141,16 @@ def test_lead_time_examples_are_stored_once_a_day(spark, small_dir):
         assert days.count() == job.current.where("RH IS NOT NULL").count()
         for lead in (1, 3):
             assert sum(r.n_rows for r in report if r.lead_days == lead) == days.where(f"lead_{lead} IS NOT NULL").count() > 0
+
+
+def test_a_gap_meets_the_nearest_of_many_stations_first(spark):
+    # Twenty stations in a row, about 0.7 km apart; only numbers 5 and 12 delivered TG and UG.
+    codes = [f"{k:02d}" for k in range(20)]
+    stations = spark.createDataFrame([(c, 5.0 + k / 100, 52.0) for k, c in enumerate(codes)], "stn string, lon double, lat double")
+    rows = [(c, dt.date(2020, 1, 1), *[None if (m == "TG" and c != "05") or (m == "UG" and c != "12") else 1.0 for m in FILLED]) for c in codes]
+    panel = spark.createDataFrame(rows, "STN string, Date date, " + ", ".join(f"{m} double" for m in FILLED))
+    space = Workspace(spark, name="dense")
+    got = {(r.STN, r.measure): r.donor for r in nearest_station_values(panel, stations, space).collect()}
+    assert got == {(c, m): d for m, d in (("TG", "05"), ("UG", "12")) for c in codes if c != d}
+    first = {(r.STN, r.measure) for r in space.read("found-25-8").collect()}
+    assert ("00", "TG") in first and ("00", "UG") not in first
